@@ -19,6 +19,7 @@ import hashlib
 import os
 import tempfile
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 WAREHOUSE_CONF = "spark.audience_engine.warehouse"
@@ -73,4 +74,9 @@ def materialize(df: DataFrame) -> DataFrame:
     partitioned on its key stays co-partitioned with inputs partitioned the same way.
     """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # A reliable checkpoint writes its files in a second job; caching first keeps that
+    # job from recomputing the whole round.
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    result = cached.checkpoint(eager=True)
+    cached.unpersist(blocking=False)
+    return result
