@@ -23,20 +23,20 @@ def strip_ws(col: str | Column) -> Column:
 
 def reformat_date(col: str | Column, src: str = "yyyyMMdd", dst: str = "yyyy-MM-dd") -> Column:
     """Rewrite a text date from one pattern to another; unparsable text gives null."""
-    return F.date_format(F.try_to_date(_c(col), F.lit(src)), dst)
+    return F.date_format(F.try_to_date(_c(col), src), dst)
 
 
 def shift_date(col: str | Column, days: int, src: str = "yyyy-MM-dd", dst: str | None = None) -> Column:
     """Calendar-day shift of a text date, written in ``dst`` (default: the input pattern)."""
-    return F.date_format(F.date_add(F.try_to_date(_c(col), F.lit(src)), days), dst or src)
+    return F.date_format(F.date_add(F.try_to_date(_c(col), src), days), dst or src)
 
 
 def days_since(col: str | Column, as_of: str | Column, col_pattern: str = "yyyy-MM-dd HH:mm:ss",
                as_of_pattern: str = "yyyy-MM-dd") -> Column:
     """Calendar days from the date part of a timestamp text to ``as_of``; null when unparsable."""
-    start = F.try_to_date(F.substring(_c(col), 1, 10), F.lit("yyyy-MM-dd"))
+    start = F.try_to_date(F.substring(_c(col), 1, 10), "yyyy-MM-dd")
     start = F.when(F.try_to_timestamp(_c(col), F.lit(col_pattern)).isNotNull(), start)
-    end = F.try_to_date(F.lit(as_of) if isinstance(as_of, str) else as_of, F.lit(as_of_pattern))
+    end = F.try_to_date(F.lit(as_of) if isinstance(as_of, str) else as_of, as_of_pattern)
     return F.datediff(end, start)
 
 
