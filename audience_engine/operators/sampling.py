@@ -58,10 +58,14 @@ def stratified_sample(df: DataFrame, strata: Sequence[str], rates: Mapping[tuple
 
 
 def negative_fraction(df: DataFrame, label: str, multiple: float) -> float:
-    """``min(1, multiple * positives / negatives)``; 1 when there are no negatives."""
+    """``min(1, multiple * positives / negatives)``.
+
+    With no negatives there is nothing to thin out, and with no positives thinning
+    would leave nothing to learn from, so both cases keep every negative (rate 1).
+    """
     row = df.agg(F.count_if(F.col(label) == 1).alias("p"), F.count_if(F.col(label) == 0).alias("n")).first()
     pos, neg = int(row["p"] or 0), int(row["n"] or 0)
-    if neg == 0:
+    if neg == 0 or pos == 0:
         return 1.0
     return min(1.0, multiple * pos / neg)
 

@@ -163,6 +163,37 @@ def run_retention_train(spark: SparkSession, tables_dir: str, train_days=RETENTI
     return train_evaluate(spark, tables_dir, "retention_model", test_day, spec, train, test, rebalance).metrics
 
 
+def with_item_factor(rows: DataFrame, factors: DataFrame, dim: int = 10) -> DataFrame:
+    """Attach each row's document factor as vector ``item_vec``; unknown documents get zeros."""
+    from pyspark.ml.functions import array_to_vector
+    joined = rows.join(factors.select("doc_id", F.col("factor").alias("_f")), "doc_id", "left")
+    zeros = F.array_repeat(F.lit(0.0), dim)
+    return joined.withColumn("item_vec", array_to_vector(
+        F.coalesce(F.col("_f").cast("array<double>"), zeros))).drop("_f")
+
+
+def _item_factors(spark: SparkSession, tables_dir: str, day: str) -> DataFrame:
+    from audience_engine.plans.recommend import item_factor_table, load_als
+    model, _, items = load_als(spark, tables_dir, day)
+    return item_factor_table(model, items)
+
+
+def run_ctr_embedding_train(spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
+    """The click model with the document's ALS factor appended, projected to 70 components."""
+    rows = with_item_factor(training_rows(_features(spark, tables_dir), day), _item_factors(spark, tables_dir, day))
+    spec = ctr_spec(pca_k=70, vectors=["item_vec"])
+    return train_evaluate(spark, tables_dir, "ctr_embedding_model", day, spec, rows.where("split = 'train'"),
+                          rows.where("split = 'test'"), _rebalance_ctr()).metrics
+
+
+def run_ctr_embedding_score(spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
+    model = load_or_train(spark, tables_dir, "ctr_embedding_model", day,
+                          lambda: run_ctr_embedding_train(spark, tables_dir, day))
+    rows = with_item_factor(_features(spark, tables_dir).where(F.col("dt") == day),
+                            _item_factors(spark, tables_dir, day))
+    return score_day(spark, tables_dir, model, rows, ["hdid", "doc_id"], "ctr_embedding_scores", day)
+
+
 def run_feature_pca(spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY, k: int = 60) -> DataFrame:
     """Project the assembled CTR features of the training snapshots onto their first k components."""
     from pyspark.ml import Pipeline
