@@ -115,9 +115,14 @@ class LevelResult:
     moves: int
 
 
-def local_moves(adj: DataFrame, state: DataFrame, min_progress: int = 1, progress_counter: int = 1,
+def local_moves(adj: DataFrame, state: DataFrame, min_progress: int = 1, progress_counter: int = 2,
                 max_cycles: int = 100000) -> LevelResult:
-    """Run pass after pass of local moves until the level stalls."""
+    """Run pass after pass of local moves until the level stalls.
+
+    A pass stalls when it moves more than ``previous - min_progress`` vertices, i.e.
+    the number of moves did not fall by at least ``min_progress``; the level ends when
+    a pass moves nothing or after more than ``progress_counter`` stalled passes.
+    """
     total = int(state.agg(F.sum("k")).first()[0] or 0)
     if total == 0:
         return LevelResult(state, 0, 0)
@@ -134,7 +139,7 @@ def local_moves(adj: DataFrame, state: DataFrame, min_progress: int = 1, progres
         all_moves += pass_moves
         if pass_moves == 0:
             break
-        if previous_moves is not None and pass_moves >= previous_moves - min_progress:
+        if previous_moves is not None and pass_moves > previous_moves - min_progress:
             stalls += 1
             if stalls > progress_counter:
                 break
@@ -163,7 +168,7 @@ def contract(adj: DataFrame, state: DataFrame) -> tuple[DataFrame, DataFrame]:
     return materialize(between), materialize(new_state)
 
 
-def louvain(edges: DataFrame, min_gain: float = 0.001, min_progress: int = 1, progress_counter: int = 1,
+def louvain(edges: DataFrame, min_gain: float = 0.001, min_progress: int = 1, progress_counter: int = 2,
             max_levels: int = 32, first_level_only: bool = False) -> tuple[DataFrame, DataFrame]:
     """Multi-level Louvain.
 

@@ -48,6 +48,7 @@ class ClassifierSpec:
     reg_param: float = 0.0
     elastic_net: float = 0.0
     seed: int = 7
+    fill_numeric_nulls: bool = False
     extra: dict = field(default_factory=dict)
 
 
@@ -72,6 +73,12 @@ def _encoders(cols: Sequence[str], tag: str) -> tuple[list, list[str]]:
 
 def build_pipeline(spec: ClassifierSpec) -> Pipeline:
     stages, inputs = _encoders(spec.categoricals, "")
+    numerics = list(spec.numerics)
+    if spec.fill_numeric_nulls and numerics:
+        # a null numeric becomes 0 inside the model, so every row can be encoded
+        fills = ", ".join(f"coalesce(CAST(`{c}` AS DOUBLE), 0.0) AS `{c}__filled`" for c in numerics)
+        stages.insert(0, SQLTransformer(statement=f"SELECT *, {fills} FROM __THIS__"))
+        numerics = [f"{c}__filled" for c in numerics]
     for tl in spec.token_lists:
         tokens, tf, tfidf = f"{tl.column}__tok", f"{tl.column}__tf", f"{tl.column}__tfidf"
         stages += [
@@ -82,7 +89,7 @@ def build_pipeline(spec: ClassifierSpec) -> Pipeline:
             IDF(inputCol=tf, outputCol=tfidf),
         ]
         inputs.append(tfidf)
-    inputs += list(spec.numerics) + list(spec.vectors)
+    inputs += numerics + list(spec.vectors)
     stages.append(VectorAssembler(inputCols=inputs, outputCol="raw_features", handleInvalid="skip"))
     features = "raw_features"
     if spec.pca_k:

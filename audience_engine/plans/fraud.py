@@ -46,7 +46,7 @@ def fraud_spec() -> ClassifierSpec:
     return ClassifierSpec(
         label="label", categoricals=["is_nick_modify", "has_idnumber"], numerics=MODEL_NUMERICS,
         token_lists=[TokenListFeature("statuscode_list", ",", 10), TokenListFeature("appid_list", ",", 10)],
-        model="gbt", max_depth=5, max_iter=20)
+        model="gbt", max_depth=5, max_iter=20, fill_numeric_nulls=True)
 
 
 # ---------------------------------------------------------------- operators on DataFrames
@@ -153,7 +153,9 @@ def run_fraud_train(spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY
     total, encoded = rows.count(), scored.count()
     write_table(spark.createDataFrame(feature_importances(model), "slot int, importance double"),
                 f"{base}/importances")
+    filled = rows.where(" OR ".join(f"{c} IS NULL" for c in MODEL_NUMERICS)).count()
     write_report(spark, f"{base}/report", {"negative_fraction": frac, "input_rows": total,
+                                           "rows_with_null_numeric_filled": filled,
                                            "rows_dropped_unencodable": total - encoded,
                                            "holdout_rows_dropped_unencodable": test.count() - holdout.count()})
     return spark.read.parquet(f"{base}/holdout_sweep")
