@@ -5,7 +5,7 @@ Categorical columns are indexed by falling frequency (ties alphabetical) and one
 coded.  A null category is a category of its own and values first seen at scoring
 time go to a reserved slot, so scoring never fails on new values.  Rows with a null
 numeric feature are dropped before fitting and skipped when scoring, and the jobs
-report how many.
+report how many; a spec may instead fill null numerics with 0 inside the model.
 """
 
 from __future__ import annotations

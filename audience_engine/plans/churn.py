@@ -17,7 +17,7 @@ from audience_engine.operators.models import ClassifierSpec, complete_rows, feat
 from audience_engine.operators.relational import build_id_index
 from audience_engine.operators.sampling import bernoulli_sample, downsample_negatives
 from audience_engine.plans.ctr import score_day
-from audience_engine.plans.training import load_or_train, model_store, train_evaluate
+from audience_engine.plans.training import load_or_train, train_evaluate
 from audience_engine.session import materialize, output_path
 from audience_engine.sources.models import shift_day
 from audience_engine.sources.sinks import overwrite_partition, write_table

@@ -13,7 +13,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from audience_engine.functions.columns import days_since, reformat_date, safe_ratio, split_tokens, valid_numeric_id
+from audience_engine.functions.columns import days_since, safe_ratio, split_tokens, valid_numeric_id
 from audience_engine.operators.metrics import roc_auc, threshold_sweep
 from audience_engine.operators.models import ClassifierSpec, TokenListFeature, build_pipeline, feature_importances
 from audience_engine.operators.relational import restrict_to_keys
