@@ -137,6 +137,8 @@ def run_fraud_train(spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY
     train, test = rows.where("split = 'train'"), rows.where("split = 'test'")
     fit_rows, frac = downsample_negatives(train, "label", 200.0, NEGATIVE_SEED)
     fit_rows = materialize(fit_rows)
+    if fit_rows.isEmpty():
+        raise ValueError(f"fraud_model: no training rows for {day}")
     model = build_pipeline(fraud_spec()).fit(fit_rows)
     model_store(spark, tables_dir).save(model, "fraud_model", day)
     base = output_path(spark, tables_dir, "fraud_model", f"dt={day}")

@@ -51,6 +51,8 @@ def train_evaluate(spark: SparkSession, tables_dir: str, job: str, dt: str, spec
         report.update(info)
     fit_rows = fit_rows.persist(StorageLevel.MEMORY_AND_DISK)
     report["fit_rows"] = fit_rows.count()
+    if report["fit_rows"] < 2:
+        raise ValueError(f"{job}: {report['fit_rows']} training rows for {dt}; at least 2 are needed to fit")
     model = build_pipeline(spec).fit(fit_rows)
     store = model_store(spark, tables_dir)
     store.save(model, job, dt)
