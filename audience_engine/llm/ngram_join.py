@@ -6,7 +6,7 @@ joined.  Length, position and suffix filters drop most of the pairs found, and e
 remaining pair is verified once on its full sets.
 
 Texts with equal sets are one node.  Within an n-gram's list of nodes, all are first
-compared with two of them only; what is linked by then needs no further comparison.
+compared with one centre only; what is linked by then needs no further comparison.
 Then the nodes outside the list's main group are compared with every node that they are
 not yet linked with, so no link between groups is lost, though a large group of near
 copies is never expanded into all its pairs.
@@ -32,6 +32,9 @@ from audience_engine.sources.tables import read_table
 COUNTERS_LOG2 = 20
 SLABS = 64
 SUFFIX_RANGES = 64
+#: Lists are keyed by the upper 40 bits of an n-gram's hash, with its place below them.
+#: Different n-grams in one list cost a comparison at most, and rows stay small.
+PLACE_BITS = 24
 #: Sets that a task remembers, to pass over the copies of a text.
 MEMORY = 500_000
 
@@ -72,9 +75,20 @@ def _profile_task(batches: Iterator[pa.RecordBatch], n: int, schema: pa.Schema)
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), pa.array(nodes, "i8"), pa.array(sizes, "i4"), pa.array(ranges, pa.binary()),
              nothing.cast("i4"), nothing.cast(pa.binary())], schema=schema)
+    yield _slab_rows(counters, schema)
+
+
+def _slab_rows(counters: np.ndarray, schema: pa.Schema) -> pa.RecordBatch:
     slabs = [s.tobytes() for s in np.split(counters, SLABS)]
     rows = {name: [None] * SLABS for name in schema.names} | {"slab": range(SLABS), "counts": slabs}
-    yield pa.RecordBatch.from_arrays([pa.array(rows[f.name], f.type) for f in schema], schema=schema)
+    return pa.RecordBatch.from_arrays([pa.array(rows[f.name], f.type) for f in schema], schema=schema)
+
+
+def _slot_task(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    counters = np.zeros(1 << COUNTERS_LOG2, "u4")
+    for batch in batches:
+        counters[batch.column(0).to_numpy()] = 1
+    yield _slab_rows(counters, schema)
 
 
 def _sum_slabs(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
@@ -88,9 +102,8 @@ def _sum_slabs(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator
         schema=schema)
 
 
-def _gram_frequencies(profiles: DataFrame) -> np.ndarray:
-    """How often the n-grams of each counter occur; a fixed 4 MB, so it may pass through the driver."""
-    slabs = profiles.where("slab IS NOT NULL").select("slab", "counts")
+def _sum_counters(slabs: DataFrame) -> np.ndarray:
+    """The counters of all tasks added up; a fixed 4 MB, so they may pass through the driver."""
     for keys in (["slab", F.floor(F.rand(1) * 16)], ["slab"]):
         slabs = map_batches(slabs.repartition(*keys), _sum_slabs, [], "slab int, counts binary")
     total = np.zeros((SLABS, (1 << COUNTERS_LOG2) // SLABS), "u4")
@@ -99,6 +112,12 @@ def _gram_frequencies(profiles: DataFrame) -> np.ndarray:
     return total.ravel()
 
 
+def _keyed(grams: np.ndarray, places: np.ndarray) -> np.ndarray:
+    # a place too large for its bits only makes the position filter weaker
+    low = np.uint64((1 << PLACE_BITS) - 1)
+    return ((grams & ~low) | np.minimum(places.astype("u8"), low)).view("i8")
+
+
 def _prefix_task(batches: Iterator[pa.RecordBatch], n: int, percent: int, frequencies, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     """The rarest n-grams of each set, with their places in the common order."""
     common = frequencies.value
@@ -107,10 +126,9 @@ def _prefix_task(batches: Iterator[pa.RecordBatch], n: int, percent: int, freque
     def rows(found: list) -> pa.RecordBatch:
         sizes = [len(places) for _, _, places, _ in found]
         return pa.RecordBatch.from_arrays([
-            pa.array(np.concatenate([g for g, _, _, _ in found]).view("i8")),
+            pa.array(np.concatenate([_keyed(g, p) for g, _, p, _ in found])),
             pa.array(np.repeat(np.array([node for _, node, _, _ in found], "i8"), sizes)),
-            pa.array(np.repeat(np.array([size for _, _, _, size in found], "i4"), sizes)),
-            pa.array(np.concatenate([p for _, _, p, _ in found]).astype("i4"))], schema=schema)
+            pa.array(np.repeat(np.array([size for _, _, _, size in found], "i4"), sizes))], schema=schema)
 
     for batch in batches:
         found, held = [], 0
@@ -135,18 +153,24 @@ def _prefix_task(batches: Iterator[pa.RecordBatch], n: int, percent: int, freque
             seen.clear()
 
 
+def _wanted_task(batches: Iterator[pa.RecordBatch], slots, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        wanted = pa.array(slots.value[batch.column("slot").to_numpy()] > 0)
+        yield pa.RecordBatch.from_arrays(batch.columns[:2], schema=schema).filter(wanted)
+
+
 def _set_task(batches: Iterator[pa.RecordBatch], n: int, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Full sets, and briefs of them: the distinct upper 16 bits of their hashes."""
     for batch in batches:
-        nodes, sets, held = [], [], 0
+        rows, held = [], 0
         for node, grams in zip(batch.column(0).to_pylist(), shingle_sets(batch.column(1), n)):
-            nodes.append(node)
-            sets.append(grams.tobytes())
-            held += len(sets[-1])
-            if held > 8_000_000:
-                yield pa.RecordBatch.from_arrays([pa.array(nodes, "i8"), pa.array(sets, pa.binary())], schema=schema)
-                nodes, sets, held = [], [], 0
-        if nodes:
-            yield pa.RecordBatch.from_arrays([pa.array(nodes, "i8"), pa.array(sets, pa.binary())], schema=schema)
+            rows.append((node, len(grams), np.unique(grams >> np.uint64(48)).astype("u2").tobytes(), grams.tobytes()))
+            held += len(grams)
+            if held > 1_000_000:
+                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
+                rows, held = [], 0
+        if rows:
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
 
 
 def _suffix_task(batches: Iterator[pa.RecordBatch], percent: int, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
@@ -160,21 +184,22 @@ def _suffix_task(batches: Iterator[pa.RecordBatch], percent: int, schema: pa.Sch
         yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], schema=schema).filter(pa.array(near))
 
 
-def _verify_task(batches: Iterator[pa.RecordBatch], percent: int, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+def _verify_task(batches: Iterator[pa.RecordBatch], percent: int, kind: str, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Keep pairs that share enough; in briefs, hashes that fell together count as shared."""
     for batch in batches:
         near = []
-        for a, b in zip(batch.column("set_a"), batch.column("set_b")):
-            a, b = np.frombuffer(a.as_buffer(), "u8"), np.frombuffer(b.as_buffer(), "u8")
+        for set_a, set_b, size_a, size_b in zip(batch.column("set_a"), batch.column("set_b"), batch.column("size_a").to_pylist(),
+                                                batch.column("size_b").to_pylist()):
+            a, b = np.frombuffer(set_a.as_buffer(), kind), np.frombuffer(set_b.as_buffer(), kind)
             both = np.sort(np.concatenate([a, b]), kind="stable")
-            shared = int((both[1:] == both[:-1]).sum())
-            near.append(100 * shared >= percent * (len(a) + len(b) - shared))
+            shared = int((both[1:] == both[:-1]).sum()) + min(size_a - len(a), size_b - len(b))
+            near.append(100 * shared >= percent * (size_a + size_b - shared))
         yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], schema=schema).filter(pa.array(near, pa.bool_()))
 
 
-def _may_be_near(left: str, right: str, percent: int) -> Column:
-    """Length and position filters for two nodes that share an n-gram at the given places."""
-    size = [F.col(f"{side}.size") for side in (left, right)]
-    place = [F.col(f"{side}.place") for side in (left, right)]
+def _may_be_near(percent: int) -> Column:
+    """Length and position filters for a node and an ``other`` one that share an n-gram at the given places."""
+    size, place = ([F.col(name), F.col(f"other_{name}")] for name in ("size", "place"))
     most_shared = F.least(*place) + 1 + F.least(size[0] - place[0], size[1] - place[1]) - 1
     return ((100 * F.least(*size) >= percent * F.greatest(*size))
             & ((100 + percent) * most_shared >= percent * (size[0] + size[1])))
@@ -191,13 +216,22 @@ class _Verifier:
         pairs = pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
         near = materialize(map_batches(pairs.join(side("a"), "a").join(side("b"), "b"), _suffix_task, ["a", "b"], "", percent=self.percent))
         wanted = near.select(F.col("a").alias("node")).union(near.select("b")).distinct()
-        # Only the side of ids is held in memory; the texts are neither sorted nor kept.
-        wanted = self.nodes.join(wanted, "node").select("doc_id", "node").hint("shuffle_hash")
-        texts = self.texts.join(wanted, "doc_id").select("node", "text")
-        sets = materialize(map_batches(texts, _set_task, ["node"], "grams binary", n=self.n))
-        for s in ("a", "b"):
-            near = near.join(sets.select(F.col("node").alias(s), F.col("grams").alias(f"set_{s}")), s)
-        return materialize(map_batches(near, _verify_task, ["a", "b"], "", percent=self.percent))
+        wanted = self.nodes.join(wanted, "node").select("doc_id", "node")
+        # A table of fixed size tells most texts that no pair needs before they are moved.
+        slot = F.pmod(F.xxhash64("doc_id"), F.lit(1 << COUNTERS_LOG2)).alias("slot")
+        slots = self.texts.sparkSession.sparkContext.broadcast(
+            _sum_counters(map_batches(wanted.select(slot), _slot_task, [], "slab int, counts binary")))
+        texts = map_batches(self.texts.select("doc_id", "text", slot), _wanted_task, ["doc_id", "text"], "", slots=slots)
+        # Only the side of ids is held in memory; the texts are not sorted.
+        texts = texts.join(wanted.hint("shuffle_hash"), "doc_id").select("node", "text")
+        sets = materialize(map_batches(texts, _set_task, ["node"], "size int, brief binary, grams binary", n=self.n))
+        # Briefs are a quarter of the size and rule out most pairs before full sets are moved.
+        for column, kind in (("brief", "u2"), ("grams", "u8")):
+            pairs = near
+            for s in ("a", "b"):
+                pairs = pairs.join(sets.select(F.col("node").alias(s), F.col("size").alias(f"size_{s}"), F.col(column).alias(f"set_{s}")), s)
+            near = materialize(map_batches(pairs, _verify_task, ["a", "b"], "", percent=self.percent, kind=kind))
+        return near
 
 
 def _groups(links: DataFrame) -> DataFrame:
@@ -218,35 +252,40 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     profiles = materialize(map_batches(texts, _profile_task, ["doc_id"],
                                        "node long, size int, ranges binary, slab int, counts binary", n=n))
-    frequencies = spark.sparkContext.broadcast(_gram_frequencies(profiles))
+    frequencies = spark.sparkContext.broadcast(_sum_counters(profiles.where("slab IS NOT NULL").select("slab", "counts")))
     rows = profiles.where("slab IS NULL")
     nodes = (rows.where("size > 0").groupBy("node", "size", "ranges").agg(F.min("doc_id").alias("doc_id")))
 
-    prefixes = map_batches(texts.select("text"), _prefix_task, [], "gram long, node long, size int, place int",
+    prefixes = map_batches(texts.select("text"), _prefix_task, [], "keyed long, node long, size int",
                            n=n, percent=percent, frequencies=frequencies)
-    member = F.struct("node", "size", "place")
+    gram = F.shiftright("keyed", PLACE_BITS)
     alike = Window.partitionBy("gram")
-    lists = materialize(prefixes.select("gram", member.alias("member"), F.min(member).over(alike).alias("first"),
-                                        F.max(member).over(alike).alias("last"))
-                        .where("first.node <> last.node").distinct())
+    # Edits make rare n-grams, which push the shared ones back: the member with the shared
+    # n-gram in the first place is the least edited, and so the likeliest to be near all others.
+    lists = materialize(
+        prefixes.repartition(gram)
+        .select(gram.alias("gram"), F.col("keyed").bitwiseAND((1 << PLACE_BITS) - 1).cast("int").alias("place"), "node", "size")
+        .withColumns({"centre": F.min(F.struct("place", "node", "size")).over(alike),
+                      "lowest": F.min("node").over(alike), "highest": F.max("node").over(alike)})
+        .where("lowest <> highest")
+        .select("gram", "node", "size", "place", *[F.col(f"centre.{c}").alias(f"other_{c}") for c in ("node", "size", "place")])
+        .distinct())
 
     verify = _Verifier(texts, nodes, n, percent)
-    stars = [lists.where(F.col("member.node") != F.col(f"{centre}.node")).where(_may_be_near("member", centre, percent))
-             .select(F.col("member.node").alias("x"), F.col(f"{centre}.node").alias("y")) for centre in ("first", "last")]
-    links = verify(stars[0].union(stars[1]))
+    links = verify(lists.where("node <> other_node").where(_may_be_near(percent))
+                   .select(F.col("node").alias("x"), F.col("other_node").alias("y")))
 
     groups = materialize(_groups(links))
-    group_of = lambda who: groups.select(F.col("node").alias(f"{who}_node"), F.col("group").alias(f"{who}_group"))
-    named = (lists.withColumn("member_node", F.col("member.node")).withColumn("first_node", F.col("first.node"))
-             .join(group_of("member"), "member_node", "left").join(group_of("first"), "first_node", "left")
-             .select("gram", "member", F.coalesce("member_group", "member_node").alias("group"),
-                     F.coalesce("first_group", "first_node").alias("main_group")))
-    named = materialize(named.withColumn("outside", F.col("group") != F.col("main_group")))
-    others = named.select("gram", F.col("member").alias("other"), F.col("group").alias("other_group"), F.col("outside").alias("other_outside"))
+    named = (lists.select("gram", "node", "size", "place").join(groups, "node", "left")
+             .withColumn("group", F.coalesce("group", "node"))
+             .withColumns({"main_group": F.min(F.struct("place", "node", "group")).over(alike)["group"],
+                           "lowest": F.min("group").over(alike), "highest": F.max("group").over(alike)})
+             .where("lowest <> highest").withColumn("outside", F.col("group") != F.col("main_group"))
+             .select("gram", "node", "size", "place", "group", "outside"))
+    others = named.select("gram", *[F.col(c).alias(f"other_{c}") for c in ("node", "size", "place", "group", "outside")])
     rest = (named.where("outside").join(others, "gram")
-            .where((F.col("group") != F.col("other_group")) & (~F.col("other_outside") | (F.col("member.node") < F.col("other.node"))))
-            .where(_may_be_near("member", "other", percent))
-            .select(F.col("member.node").alias("x"), F.col("other.node").alias("y")))
+            .where("group <> other_group AND (NOT other_outside OR node < other_node)").where(_may_be_near(percent))
+            .select(F.col("node").alias("x"), F.col("other_node").alias("y")))
     more_links = verify(rest)
     if not more_links.isEmpty():
         groups = materialize(_groups(links.union(more_links)))
