@@ -5,11 +5,12 @@ Two sets with similarity t share one of their rarest few n-grams: the first
 joined.  Length, position and suffix filters drop most of the pairs found, and each
 remaining pair is verified once on its full sets.
 
-Texts with equal sets are one node.  Within an n-gram's list of nodes, all are first
-compared with one centre only; what is linked by then needs no further comparison.
-Then the nodes outside the list's main group are compared with every node that they are
-not yet linked with, so no link between groups is lost, though a large group of near
-copies is never expanded into all its pairs.
+Texts with equal sets are one node.  Each node is first compared with one
+hub only, a member of an n-gram's list that it shares with many others; what is linked by
+then needs no further comparison.  The nodes outside a list's main group are then compared
+with the hubs found there, and with the nodes around those hubs that are within reach.
+So no link between groups is lost, though a large group of near copies is never expanded
+into all its pairs.
 """
 
 from __future__ import annotations
@@ -208,13 +209,13 @@ def _may_be_near(percent: int) -> Column:
 class _Verifier:
     """Checks pairs of nodes on their full sets, which are made from one text of each node."""
 
-    def __init__(self, texts: DataFrame, nodes: DataFrame, n: int, percent: int):
-        self.texts, self.nodes, self.n, self.percent = texts, nodes, n, percent
+    def __init__(self, texts: DataFrame, nodes: DataFrame, n: int):
+        self.texts, self.nodes, self.n = texts, nodes, n
 
-    def __call__(self, pairs: DataFrame) -> DataFrame:
+    def __call__(self, pairs: DataFrame, percent: int) -> DataFrame:
         side = lambda s: self.nodes.select(F.col("node").alias(s), F.col("size").alias(f"size_{s}"), F.col("ranges").alias(f"ranges_{s}"))
         pairs = pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
-        near = materialize(map_batches(pairs.join(side("a"), "a").join(side("b"), "b"), _suffix_task, ["a", "b"], "", percent=self.percent))
+        near = materialize(map_batches(pairs.join(side("a"), "a").join(side("b"), "b"), _suffix_task, ["a", "b"], "", percent=percent))
         wanted = near.select(F.col("a").alias("node")).union(near.select("b")).distinct()
         wanted = self.nodes.join(wanted, "node").select("doc_id", "node")
         # A table of fixed size tells most texts that no pair needs before they are moved.
@@ -230,10 +231,14 @@ class _Verifier:
             pairs = near
             for s in ("a", "b"):
                 pairs = pairs.join(sets.select(F.col("node").alias(s), F.col("size").alias(f"size_{s}"), F.col(column).alias(f"set_{s}")), s)
-            near = materialize(map_batches(pairs, _verify_task, ["a", "b"], "", percent=self.percent, kind=kind))
+            near = materialize(map_batches(pairs, _verify_task, ["a", "b"], "", percent=percent, kind=kind))
         return near
 
 
+def _both_ways(pairs: DataFrame, one: str, other: str) -> DataFrame:
+    return pairs.toDF(one, other).union(pairs.toDF(other, one).select(one, other))
+
+
 def _groups(links: DataFrame) -> DataFrame:
     return connected_components(links, "a", "b").select(F.col("vertex").alias("node"), F.col("component").alias("group"))
 
@@ -271,22 +276,33 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         .select("gram", "node", "size", "place", *[F.col(f"centre.{c}").alias(f"other_{c}") for c in ("node", "size", "place")])
         .distinct())
 
-    verify = _Verifier(texts, nodes, n, percent)
-    links = verify(lists.where("node <> other_node").where(_may_be_near(percent))
-                   .select(F.col("node").alias("x"), F.col("other_node").alias("y")))
+    verify = _Verifier(texts, nodes, n)
+    # The centres of a large group's lists differ; most of its nodes agree on the one chosen here.
+    chosen = (lists.where("node <> other_node").where(_may_be_near(percent)).groupBy("node")
+              .agg(F.min(F.struct("other_place", "other_node"))["other_node"].alias("hub")))
+    links = verify(chosen.select(F.col("node").alias("x"), F.col("hub").alias("y")), percent)
+    hubs = chosen.join(_both_ways(links, "node", "hub"), ["node", "hub"])
 
     groups = materialize(_groups(links))
-    named = (lists.select("gram", "node", "size", "place").join(groups, "node", "left")
-             .withColumn("group", F.coalesce("group", "node"))
-             .withColumns({"main_group": F.min(F.struct("place", "node", "group")).over(alike)["group"],
-                           "lowest": F.min("group").over(alike), "highest": F.max("group").over(alike)})
-             .where("lowest <> highest").withColumn("outside", F.col("group") != F.col("main_group"))
-             .select("gram", "node", "size", "place", "group", "outside"))
-    others = named.select("gram", *[F.col(c).alias(f"other_{c}") for c in ("node", "size", "place", "group", "outside")])
-    rest = (named.where("outside").join(others, "gram")
-            .where("group <> other_group AND (NOT other_outside OR node < other_node)").where(_may_be_near(percent))
-            .select(F.col("node").alias("x"), F.col("other_node").alias("y")))
-    more_links = verify(rest)
+    named = materialize(
+        lists.select("gram", "node", "size", "place").join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
+        .withColumns({"main_group": F.min(F.struct("place", "node", "group")).over(alike)["group"],
+                      "lowest": F.min("group").over(alike), "highest": F.max("group").over(alike)})
+        .where("lowest <> highest").withColumn("outside", F.col("group") != F.col("main_group"))
+        .join(hubs, "node", "left").select("gram", "node", "size", "place", "group", "outside", "hub"))
+    outside = named.where("outside").drop("outside", "hub")
+    others = named.select("gram", "hub", *[F.col(c).alias(f"other_{c}") for c in ("node", "size", "place", "group", "outside")])
+    # Distances of sets obey the triangle inequality: a node can only be near those linked to
+    # a hub if its distance to the hub is at most twice the limit.
+    around = others.where("hub IS NOT NULL").select("gram", "hub", "other_group").distinct()
+    within_reach = _both_ways(verify(
+        outside.join(around, "gram").where("group <> other_group").select(F.col("node").alias("x"), F.col("hub").alias("y")),
+        max(2 * percent - 100, 0)), "node", "hub")
+    pairs = (outside.join(others.where("hub IS NULL").drop("hub"), "gram")
+             .unionByName(outside.join(within_reach, "node").join(others, ["gram", "hub"]).drop("hub")))
+    more_links = verify(
+        pairs.where("group <> other_group AND (NOT other_outside OR node < other_node)").where(_may_be_near(percent))
+        .select(F.col("node").alias("x"), F.col("other_node").alias("y")), percent)
     if not more_links.isEmpty():
         groups = materialize(_groups(links.union(more_links)))
 
