@@ -206,6 +206,17 @@ def _may_be_near(percent: int) -> Column:
             & ((100 + percent) * most_shared >= percent * (size[0] + size[1])))
 
 
+def _near_from_first(pairs: DataFrame, percent: int) -> DataFrame:
+    """Position filter for whole pairs: sets share nothing before the first n-gram that their prefixes share."""
+    rests = F.col("size") - F.col("place"), F.col("other_size") - F.col("other_place")
+    ordered = F.col("node") < F.col("other_node")
+    return (pairs.select(F.least("node", "other_node").alias("x"), F.greatest("node", "other_node").alias("y"),
+                         (F.col("size") + F.col("other_size")).alias("sizes"), F.when(ordered, rests[0]).otherwise(rests[1]).alias("rest_x"),
+                         F.when(ordered, rests[1]).otherwise(rests[0]).alias("rest_y"))
+            .groupBy("x", "y").agg(F.max("sizes").alias("sizes"), F.least(F.max("rest_x"), F.max("rest_y")).alias("most_shared"))
+            .where((100 + percent) * F.col("most_shared") >= percent * F.col("sizes")).select("x", "y"))
+
+
 class _Verifier:
     """Checks pairs of nodes on their full sets, which are made from one text of each node."""
 
@@ -300,9 +311,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         max(2 * percent - 100, 0)), "node", "hub")
     pairs = (outside.join(others.where("hub IS NULL").drop("hub"), "gram")
              .unionByName(outside.join(within_reach, "node").join(others, ["gram", "hub"]).drop("hub")))
-    more_links = verify(
-        pairs.where("group <> other_group AND (NOT other_outside OR node < other_node)").where(_may_be_near(percent))
-        .select(F.col("node").alias("x"), F.col("other_node").alias("y")), percent)
+    pairs = pairs.where("group <> other_group AND (NOT other_outside OR node < other_node)").where(_may_be_near(percent))
+    more_links = verify(_near_from_first(pairs, percent), percent)
     if not more_links.isEmpty():
         groups = materialize(_groups(links.union(more_links)))
 
