@@ -28,7 +28,9 @@ BLOCK_SIZE = 30
 
 def block_of(vertex_col: str = "vertex", size: int = BLOCK_SIZE):
     """Stand-in partition: vertex v belongs to block floor(v / size)."""
-    return F.floor(F.col(vertex_col) / F.lit(size)).cast("bigint")
+    # In whole numbers: doubles cannot tell large ids apart.
+    quotient = F.expr(f"`{vertex_col}` div {size}")
+    return quotient - F.when(F.col(vertex_col) % size < 0, 1).otherwise(0)
 
 
 def partition_modularity(edges: DataFrame, assignment: DataFrame) -> DataFrame:

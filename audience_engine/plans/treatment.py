@@ -50,12 +50,16 @@ def prepared(rows: DataFrame) -> DataFrame:
 
 
 def inactive_once(features: DataFrame, start: str, end: str, days: int = 3) -> DataFrame:
-    """One row per inactive device: largest treatment flag first (null lowest), then the earliest day."""
+    """One row per inactive device: largest treatment flag first (null lowest), then the earliest day.
+
+    Rows still tied are told apart by a hash of all columns, whatever their order in the input.
+    """
     rows = features.where((F.col("dt") >= start) & (F.col("dt") <= end)
                           & (F.try_to_date("last_active_dt", "yyyy-MM-dd")
                              <= F.date_sub(F.try_to_date("dt", "yyyy-MM-dd"), days)))
-    return best_row_per_key(prepared(rows), "hdid",
-                            [F.col("is_exposure_v2").desc_nulls_last(), F.col("dt").asc()])
+    candidates = prepared(rows)
+    return best_row_per_key(candidates, "hdid", [F.col("is_exposure_v2").desc_nulls_last(), F.col("dt").asc(),
+                                                 F.xxhash64(*candidates.columns)])
 
 
 # ---------------------------------------------------------------- jobs over an input folder

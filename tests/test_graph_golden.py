@@ -147,3 +147,10 @@ def test_random_graphs_match_plain_python(spark, seed):
     got_d = {(r["source"], r["target"]): r["distance"] for r in hop_distances(undirected_pairs(e), sources, 4).collect()}
     want_d = {(s, t): d for s in vertices for t, d in _bfs(adj, s, 4).items() if t != s}
     assert got_d == want_d
+
+
+def test_blocks_of_large_and_negative_ids(spark):
+    from audience_engine.plans.account_graph import block_of
+    ids = [0, 29, 30, -1, -30, -31, 2 ** 53 + 1, 2 ** 63 - 1, -2 ** 63]
+    rows = spark.createDataFrame([(i,) for i in ids], "vertex long").select("vertex", block_of().alias("block")).collect()
+    assert {r.vertex: r.block for r in rows} == {i: i // 30 for i in ids}
