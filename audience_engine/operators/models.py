@@ -10,13 +10,14 @@ report how many; a spec may instead fill null numerics with 0 inside the model.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.feature import (IDF, PCA, HashingTF, OneHotEncoder, RegexTokenizer, SQLTransformer,
-                                StringIndexer, VectorAssembler)
+                                StringIndexer, VectorAssembler, Word2Vec, Word2VecModel)
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -135,3 +136,14 @@ def feature_importances(model: PipelineModel) -> list[tuple[int, float]]:
     clf = model.stages[-1]
     imp = clf.featureImportances.toArray()
     return [(i, float(v)) for i, v in enumerate(imp)]
+
+
+def train_word2vec(lists: DataFrame, column: str, size: int, seed: int, lists_per_task: int = 100_000) -> Word2VecModel:
+    """Skip-gram vectors of all words in a column of word lists.
+
+    Tasks learn apart from each other and their vectors are merged after each iteration,
+    so the number of tasks follows the number of lists, and iterations rise with the tasks.
+    """
+    tasks = max(1, math.ceil(lists.count() / lists_per_task))
+    return Word2Vec(vectorSize=size, minCount=0, seed=seed, inputCol=column, outputCol="v", numPartitions=tasks,
+                    maxIter=1 + math.ceil(math.log2(tasks))).fit(lists)

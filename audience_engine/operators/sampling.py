@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from audience_engine.functions.columns import keyed_uniform
@@ -22,13 +22,13 @@ def with_uniform(df: DataFrame, seed: int, key_cols: Sequence[str] | None = None
 
     With ``key_cols`` the number depends on those columns only (rows with equal keys
     get equal numbers).  Without, it depends on all columns plus the row's occurrence
-    number among identical rows, which a window over all columns assigns.
+    number among identical rows: repeats are counted and unfolded, so nothing is sorted.
     """
     if key_cols is not None:
         return df.withColumn(out, keyed_uniform(list(key_cols), seed))
     cols = df.columns
-    w = Window.partitionBy(*cols).orderBy(*cols)
-    numbered = df.withColumn("_occ", F.row_number().over(w))
+    counted = df.groupBy(*cols).agg(F.count("*").cast("int").alias("_repeats"))
+    numbered = counted.withColumn("_occ", F.explode(F.sequence(F.lit(1), "_repeats"))).drop("_repeats")
     return numbered.withColumn(out, keyed_uniform(cols + ["_occ"], seed)).drop("_occ")
 
 

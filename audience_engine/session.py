@@ -9,8 +9,8 @@ folder, because a machine-local folder would not survive the loss of an executor
 on a cluster.
 
 Job outputs (score tables, dictionaries, saved models, reports) go under a
-warehouse root: ``spark.audience_engine.warehouse`` when set, otherwise a folder
-beside the checkpoints.
+warehouse root: ``spark.audience_engine.warehouse`` when set, otherwise the cluster's
+``spark.sql.warehouse.dir``.  Only local sessions keep them beside the checkpoints.
 """
 
 from __future__ import annotations
@@ -50,6 +50,11 @@ def warehouse_root(spark: SparkSession) -> str:
     explicit = spark.conf.get(WAREHOUSE_CONF, None)
     if explicit:
         return explicit
+    if not spark.sparkContext.master.startswith("local"):
+        shared = spark.sparkContext.getConf().get("spark.sql.warehouse.dir", None)
+        if not shared:
+            raise RuntimeError(f"set {WAREHOUSE_CONF} or spark.sql.warehouse.dir to a lasting shared folder")
+        return os.path.join(shared, "audience_engine")
     return os.path.join(checkpoint_root(spark), "audience_engine_warehouse")
 
 
@@ -57,9 +62,11 @@ def dataset_warehouse(spark: SparkSession, tables_dir: str) -> str:
     """Warehouse folder for the outputs derived from one input folder.
 
     Outputs of different input folders never mix, and a change of on-disk layout
-    gets a fresh folder rather than reading artefacts written by older code.
+    gets a fresh folder rather than reading artefacts written by older code.  Addresses
+    with a scheme name the same folder from any working folder.
     """
-    digest = hashlib.sha1(os.path.abspath(tables_dir).encode("utf-8")).hexdigest()[:12]
+    folder = tables_dir.rstrip("/") if "://" in tables_dir else os.path.abspath(tables_dir)
+    digest = hashlib.sha1(folder.encode("utf-8")).hexdigest()[:12]
     return os.path.join(warehouse_root(spark), LAYOUT_VERSION, digest)
 
 
