@@ -5,7 +5,8 @@ Each round is a handful of shuffles (group-by, join, distinct) and the number of
 rounds grows with the logarithm of the component size rather than with its
 diameter, as plain min-label propagation would.  Hub vertices are handled by
 partial aggregation of the minimum and by adaptive skew-join splitting of the
-join back to the edges; no vertex's neighbourhood is ever collected into one row.
+join back to the edges, for which the minimum is stored first: a join that reads an
+aggregation's own partitions cannot be split.  No vertex's neighbourhood is ever collected into one row.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ def _canonical(pairs: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    smallest = both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("m"))
+    smallest = materialize(both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("m")))
     return _canonical(
         both.where(F.col("b") > F.col("a")).join(smallest, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
     )
@@ -33,7 +34,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 
 def _small_star(edges: DataFrame) -> DataFrame:
     # edges are (a = larger, b = smaller): every vertex a sees its smaller neighbours
-    smallest = edges.groupBy("a").agg(F.min("b").alias("m"))
+    smallest = materialize(edges.groupBy("a").agg(F.min("b").alias("m")))
     joined = edges.join(smallest, "a")
     to_min = joined.select(F.col("b").alias("a"), F.col("m").alias("b"))
     self_to_min = smallest.select("a", F.col("m").alias("b"))

@@ -8,9 +8,11 @@ A *cycle* moves every vertex, all at once, to the neighbouring community with th
 best modularity gain ``w(v, c) - k(v) * tot'(c) / M``, where ``tot'`` leaves the
 vertex itself out of its own community.  Gains are compared exactly as
 ``DECIMAL(38, 0)`` values of ``gain * M``, and ties go to the larger community id.
-Simultaneous moves can swap two vertices forever, so odd cycles only allow moves to
-a lower community id and even cycles only to a higher one.  Two cycles make a
-*pass*; a level ends when a pass moves nothing or stops making progress.  The level's
+Simultaneous moves can undo each other, so a cycle lets only half of the vertices move,
+and only to a lower community id (to a higher one in the next cycle).  Two cycles make a
+*pass*.  When passes stop making progress, only moves that share no community are made:
+their gains add up exactly, so modularity rises until the level is done.  A level ends
+when no vertex can gain by a move.  Its
 communities are then contracted into vertices and the next level starts, as long as
 modularity still rises by more than ``min_gain``.
 
@@ -23,7 +25,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from audience_engine.operators.graph.core import undirected_weights
@@ -84,7 +86,8 @@ def modularity_frame(adj: DataFrame, state: DataFrame) -> DataFrame:
                    F.coalesce(F.sum(F.greatest(term, F.lit(0.0))), F.lit(0.0)).alias("clamped"))
 
 
-def _cycle(adj: DataFrame, state: DataFrame, total: int, lower: bool, turn: int = 0) -> DataFrame:
+def _cycle(adj: DataFrame, state: DataFrame, total: int, turn: int, apart: bool) -> DataFrame:
+    """The state after one cycle, with ``wants`` (could gain before it) and ``moved``."""
     tot = state.groupBy(F.col("community").alias("c")).agg(F.sum("k").alias("tot"))
     weights = _community_weights(adj, state)
     me = state.select("vertex", F.col("community").alias("own"), "k", "internal")
@@ -93,19 +96,31 @@ def _cycle(adj: DataFrame, state: DataFrame, total: int, lower: bool, turn: int
             .join(me, "vertex").join(tot, "c"))
     tot_other = F.when(F.col("c") == F.col("own"), F.col("tot") - F.col("k")).otherwise(F.col("tot"))
     scaled_gain = (F.col("w").cast(_D) * F.lit(total).cast(_D) - F.col("k").cast(_D) * tot_other.cast(_D))
-    direction = (F.col("c") < F.col("own")) if lower else (F.col("c") > F.col("own"))
-    allowed = cand.where((F.col("c") == F.col("own")) | direction).withColumn("g", scaled_gain)
-    best = allowed.groupBy("vertex").agg(
+    best = cand.withColumn("g", scaled_gain).groupBy("vertex").agg(
         F.max(F.struct("g", "c")).alias("best"),
         F.max(F.when(F.col("c") == F.col("own"), F.col("g"))).alias("g_own"))
-    # half of the vertices, a different half each cycle, may move: fewer simultaneous
-    # moves that undo each other
-    eligible = F.pmod(F.xxhash64("vertex", F.lit(turn)), F.lit(2)) == 0
-    move = eligible & (F.col("best.g") > F.col("g_own"))
-    return (state.join(best, "vertex", "left")
-            .select("vertex",
-                    F.when(move, F.col("best.c")).otherwise(F.col("community")).alias("community"),
-                    "k", "internal", F.coalesce(move, F.lit(False)).alias("moved")))
+    wanting = state.join(best, "vertex", "left").select(
+        "vertex", "community", "k", "internal", F.col("best.c").alias("target"),
+        F.coalesce(F.col("best.g") > F.col("g_own"), F.lit(False)).alias("wants"))
+    if apart:
+        return _moves_apart(materialize(wanting), turn)
+    direction = (F.col("target") < F.col("community")) if turn % 2 == 0 else (F.col("target") > F.col("community"))
+    half = F.pmod(F.xxhash64("vertex", F.lit(turn)), F.lit(2)) == 0
+    return _moved(wanting, F.col("wants") & direction & half)
+
+
+def _moved(wanting: DataFrame, move: Column) -> DataFrame:
+    return wanting.select("vertex", F.when(move, F.col("target")).otherwise(F.col("community")).alias("community"),
+                          "k", "internal", "wants", move.alias("moved"))
+
+
+def _moves_apart(wanting: DataFrame, turn: int) -> DataFrame:
+    """Make the moves that come first, in a random order, in both of the communities they touch."""
+    claims = wanting.where("wants").select(
+        "vertex", F.explode(F.array("community", "target")).alias("c"), F.xxhash64("vertex", F.lit(turn)).alias("turn"))
+    winners = (claims.groupBy("c").agg(F.max(F.struct("turn", "vertex"))["vertex"].alias("vertex"))
+               .groupBy("vertex").agg(F.count("*").alias("won")))
+    return _moved(wanting.join(winners, "vertex", "left"), F.coalesce(F.col("won") == 2, F.lit(False)))
 
 
 @dataclass
@@ -117,34 +132,29 @@ class LevelResult:
 
 def local_moves(adj: DataFrame, state: DataFrame, min_progress: int = 1, progress_counter: int = 2,
                 max_cycles: int = 100000) -> LevelResult:
-    """Run pass after pass of local moves until the level stalls.
+    """Run pass after pass of local moves until no vertex can gain by one.
 
-    A pass stalls when it moves more than ``previous - min_progress`` vertices, i.e.
-    the number of moves did not fall by at least ``min_progress``; the level ends when
-    a pass moves nothing or after more than ``progress_counter`` stalled passes.
+    A pass stalls when the number of moves did not fall by at least ``min_progress``.
+    After more than ``progress_counter`` stalled passes, or one without moves, only moves
+    that share no community are made, until no vertex can gain.
     """
     total = int(state.agg(F.sum("k")).first()[0] or 0)
     if total == 0:
         return LevelResult(state, 0, 0)
-    previous_moves, stalls, passes, cycles, all_moves = None, 0, 0, 0, 0
-    while cycles < max_cycles:
-        pass_moves = 0
-        for lower in (True, False):
-            nxt = materialize(_cycle(adj, state, total, lower, cycles))
-            moved = nxt.where("moved").count()
-            state = nxt.drop("moved")
-            pass_moves += moved
-            cycles += 1
-        passes += 1
-        all_moves += pass_moves
-        if pass_moves == 0:
-            break
-        if previous_moves is not None and pass_moves > previous_moves - min_progress:
-            stalls += 1
-            if stalls > progress_counter:
-                break
-        previous_moves = pass_moves
-    return LevelResult(state, passes, all_moves)
+    previous_moves, pass_moves, stalls, all_moves, apart = None, 0, 0, 0, False
+    for cycle in range(max_cycles):
+        after = materialize(_cycle(adj, state, total, cycle, apart))
+        wants, moved = after.agg(F.count_if("wants"), F.count_if("moved")).first()
+        state = after.drop("wants", "moved")
+        if not wants:
+            return LevelResult(state, cycle // 2 + 1, all_moves)
+        all_moves += moved
+        pass_moves += moved
+        if cycle % 2:
+            stalls += previous_moves is not None and pass_moves > previous_moves - min_progress
+            apart = apart or pass_moves == 0 or stalls > progress_counter
+            previous_moves, pass_moves = pass_moves, 0
+    raise RuntimeError(f"vertices could still gain after {max_cycles} cycles")
 
 
 def contract(adj: DataFrame, state: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -182,9 +192,7 @@ def louvain(edges: DataFrame, min_gain: float = 0.001, min_progress: int = 1, pr
     membership = state.select(F.col("vertex").alias("original"), F.col("vertex").alias("node"))
     _, previous_q = modularity(adj, state)
     assignments, stats = [], []
-    level = 0
-    while level < max_levels:
-        level += 1
+    for level in range(1, max_levels + 1):
         result = local_moves(adj, state, min_progress, progress_counter)
         standard, clamped = modularity(adj, result.state)
         node_comm = result.state.select(F.col("vertex").alias("node"), "community")
@@ -197,6 +205,8 @@ def louvain(edges: DataFrame, min_gain: float = 0.001, min_progress: int = 1, pr
             break
         previous_q = clamped
         adj, state = contract(adj, result.state)
+    else:
+        raise RuntimeError(f"modularity still rose after {max_levels} levels")
     out = assignments[0]
     for a in assignments[1:]:
         out = out.unionByName(a)

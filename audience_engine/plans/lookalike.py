@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import itertools
 
-from pyspark.ml.feature import BucketedRandomProjectionLSH
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import (IDF, BucketedRandomProjectionLSH, HashingTF, MinMaxScaler, OneHotEncoder, RegexTokenizer,
+                                StringIndexer, VectorAssembler)
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +27,7 @@ DEFAULT_START = "2024-01-01"
 DEFAULT_END = "2024-04-29"
 TOP_K = 50
 DISTANCE_LIMIT = 0.5
+APP_BUCKETS = 10
 LSH_BUCKET_LENGTH = 0.2
 LSH_TABLES = 3
 LSH_SEED = 61
@@ -64,23 +67,50 @@ def scaled_vectors(rows: DataFrame) -> DataFrame:
     return rows.withColumn("vec", F.array(*scaled))
 
 
-def _mean_vector(vec: str = "vec") -> list[Column]:
-    return [F.avg(F.col(vec)[i]).alias(f"d{i}") for i in range(len(VECTOR_COLUMNS))]
+def profile_vectors(rows: DataFrame) -> DataFrame:
+    """Rows with ``vec``: numerics, one-hot categories and TF-IDF of hashed apps, min-max scaled over all rows."""
+    categories = [*CATEGORY_DEFAULTS, "sjp"]
+    typed = rows.withColumns({c: F.col(c).cast("string") for c in categories} | {c: F.col(c).cast("double") for c in VECTOR_COLUMNS})
+    if typed.isEmpty():
+        return rows.withColumn("vec", F.array().cast("array<double>"))
+    indexed, coded = [f"{c}_index" for c in categories], [f"{c}_code" for c in categories]
+    stages = [
+        StringIndexer(inputCols=categories, outputCols=indexed),
+        OneHotEncoder(inputCols=indexed, outputCols=coded, dropLast=False),
+        RegexTokenizer(inputCol="applists", outputCol="apps", pattern="\\|"),
+        HashingTF(inputCol="apps", outputCol="app_counts", numFeatures=APP_BUCKETS),
+        IDF(inputCol="app_counts", outputCol="app_weights"),
+        VectorAssembler(inputCols=[*VECTOR_COLUMNS, *coded, "app_weights"], outputCol="assembled"),
+        MinMaxScaler(inputCol="assembled", outputCol="scaled"),
+    ]
+    scaled = Pipeline(stages=stages).fit(typed).transform(typed)
+    return scaled.select(*rows.columns, vector_to_array("scaled").alias("vec"))
+
+
+def _mean_vector(size: int) -> list[Column]:
+    return [F.avg(F.col("vec")[i]).alias(f"d{i}") for i in range(size)]
+
+
+def _vector_size(vectors: DataFrame) -> int:
+    row = vectors.select(F.size("vec")).first()
+    return row[0] if row else len(VECTOR_COLUMNS)
 
 
 def group_centroids(vectors: DataFrame) -> DataFrame:
     """``(mate_id, centroid array<double>)``: element-wise mean per group, repeats counted."""
-    agg = vectors.groupBy("mate_id").agg(*_mean_vector())
-    return agg.select("mate_id", F.array(*[F.col(f"d{i}") for i in range(len(VECTOR_COLUMNS))]).alias("centroid"))
+    size = _vector_size(vectors)
+    agg = vectors.groupBy("mate_id").agg(*_mean_vector(size))
+    return agg.select("mate_id", F.array(*[F.col(f"d{i}") for i in range(size)]).alias("centroid"))
 
 
 def retained_centroid(vectors: DataFrame) -> Column:
     """The mean vector of rows whose stored retention flag is 1, as a literal array column.
 
-    It is one aggregate row of 13 numbers, so it travels to the tasks inside the plan.
+    It is one aggregate row with a number for each dimension, so it travels to the tasks inside the plan.
     """
-    row = vectors.where(F.col("stored_low_cost_retain") == 1).agg(*_mean_vector()).first()
-    return F.array(*[F.lit(row[f"d{i}"]).cast("double") for i in range(len(VECTOR_COLUMNS))])
+    size = _vector_size(vectors)
+    row = vectors.where(F.col("stored_low_cost_retain") == 1).agg(*_mean_vector(size)).first()
+    return F.array(*[F.lit(row[f"d{i}"]).cast("double") for i in range(size)])
 
 
 def top_groups(profiles: DataFrame, start: str, end: str, k: int = TOP_K) -> DataFrame:
@@ -145,13 +175,13 @@ def _profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "user_profiles")
 
 
-def _vectors(spark: SparkSession, tables_dir: str, start: str, end: str) -> DataFrame:
+def _vectors(spark: SparkSession, tables_dir: str, start: str, end: str, vectorize=scaled_vectors) -> DataFrame:
     rows = user_rows(_profiles(spark, tables_dir), read_table(spark, tables_dir, "category_ranks"), start, end)
-    return materialize(scaled_vectors(rows).select("hdid", "mate_id", "stored_low_cost_retain", "vec"))
+    return materialize(vectorize(rows).select("hdid", "mate_id", "stored_low_cost_retain", "vec"))
 
 
-def _candidates_and_seeds(spark, tables_dir, start, end):
-    vectors = _vectors(spark, tables_dir, start, end)
+def _candidates_and_seeds(spark, tables_dir, start, end, vectorize=scaled_vectors):
+    vectors = _vectors(spark, tables_dir, start, end, vectorize)
     centroids = materialize(group_centroids(vectors))
     top = top_groups(_profiles(spark, tables_dir), start, end)
     candidates = centroids.join(top.select("mate_id"), "mate_id", "left_semi")
@@ -204,11 +234,11 @@ def run_lookalike_lsh_matches(spark: SparkSession, tables_dir: str, start: str =
 
 def run_lookalike_groups(spark: SparkSession, tables_dir: str, start: str = DEFAULT_START,
                          end: str = DEFAULT_END, limit: float = DISTANCE_LIMIT) -> DataFrame:
-    """The whole lookalike job: writes centroids, distances and both match tables, and
+    """The whole lookalike job on numerics, categories and apps: writes centroids, distances and both match tables, and
     returns one row per candidate group with its reach, distance to the retained
     centroid, number of seed groups within the limit and the nearest LSH-matched seed."""
-    vectors, centroids, top, candidates, seeds = _candidates_and_seeds(spark, tables_dir, start, end)
-    base = output_path(spark, tables_dir, "lookalike")
+    vectors, centroids, top, candidates, seeds = _candidates_and_seeds(spark, tables_dir, start, end, profile_vectors)
+    base = output_path(spark, tables_dir, "lookalike_groups")
     write_table(centroids, f"{base}/group_centroids")
     retained = retained_centroid(vectors)
     dist = candidates.select("mate_id", euclidean("centroid", retained).alias("dist_to_retained"))

@@ -96,6 +96,28 @@ def test_louvain_recovers_planted_cliques(spark):
     assert levels.agg(F.max("modularity")).first()[0] > 0.5
 
 
+def test_no_vertex_can_gain_after_a_louvain_level(spark):
+    rng = random.Random(8)
+    weights = {}
+    for _ in range(150):
+        a, b = sorted(rng.sample(range(50), 2))
+        weights[a, b] = weights.get((a, b), 0) + 1
+    found, _ = louvain(edges(spark, list(weights) + [p for p, w in weights.items() for _ in range(w - 1)]), first_level_only=True)
+    community = {r["vertex"]: r["community"] for r in found.collect()}
+    degree, total = dict.fromkeys(community, 0), 2 * sum(weights.values())
+    for (a, b), w in weights.items():
+        degree[a] += w
+        degree[b] += w
+    for v, own in community.items():
+        linked = {own: 0}
+        for (a, b), w in weights.items():
+            if v in (a, b):
+                c = community[a + b - v]
+                linked[c] = linked.get(c, 0) + w
+        gain = {c: w * total - degree[v] * sum(degree[u] for u in community if community[u] == c and u != v) for c, w in linked.items()}
+        assert gain[own] == max(gain.values())
+
+
 def test_weighted_degree_self_loop_counts_twice(spark):
     e = spark.createDataFrame([(1, 1, 3), (1, 2, 5)], "src long, dst long, weight long")
     got = {r["vertex"]: r["degree"] for r in weighted_degree(e).collect()}

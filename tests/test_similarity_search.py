@@ -8,7 +8,7 @@ import random
 from pyspark.sql import functions as F
 
 from audience_engine.operators.models import train_word2vec
-from audience_engine.plans import nicknames, recommend
+from audience_engine.plans import lookalike, nicknames, recommend
 
 
 def cosine(a, b):
@@ -78,3 +78,17 @@ def test_every_device_gets_its_best_documents(spark, small_dir):
     for r in got:
         if r["rank"] == 1:
             assert math.isclose(r["score"], best[r["hdid"]], rel_tol=1e-4, abs_tol=1e-6)
+
+
+def test_categories_and_apps_place_a_group(spark):
+    def centroids(**changed):
+        base = dict.fromkeys(lookalike.CATEGORY_DEFAULTS, "x") | {"sjp": "s", "applists": "a|b"} | dict.fromkeys(lookalike.VECTOR_COLUMNS, 1)
+        rows = [base | {"mate_id": "g1"} | changed, base | {"mate_id": "g2", "sex": "y", "applists": "c"}, base | {"mate_id": "g3"}]
+        vectors = lookalike.profile_vectors(spark.createDataFrame(rows))
+        return {r["mate_id"]: r["centroid"] for r in lookalike.group_centroids(vectors).collect()}
+
+    same = centroids()
+    assert same["g1"] == same["g3"] != same["g2"]
+    for changed in ({"sex": "y"}, {"applists": "c"}):
+        other = centroids(**changed)
+        assert math.dist(other["g1"], other["g3"]) > 0.5 and math.dist(other["g1"], other["g2"]) < math.dist(same["g1"], same["g2"])
