@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from audience_engine.session import materialize
+from audience_engine.session import store
 
 
 def _canonical(pairs: DataFrame) -> DataFrame:
@@ -26,7 +26,7 @@ def _canonical(pairs: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    smallest = materialize(both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("m")))
+    smallest = store(both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("m")))
     return _canonical(
         both.where(F.col("b") > F.col("a")).join(smallest, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
     )
@@ -34,7 +34,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 
 def _small_star(edges: DataFrame) -> DataFrame:
     # edges are (a = larger, b = smaller): every vertex a sees its smaller neighbours
-    smallest = materialize(edges.groupBy("a").agg(F.min("b").alias("m")))
+    smallest = store(edges.groupBy("a").agg(F.min("b").alias("m")))
     joined = edges.join(smallest, "a")
     to_min = joined.select(F.col("b").alias("a"), F.col("m").alias("b"))
     self_to_min = smallest.select("a", F.col("m").alias("b"))
@@ -49,10 +49,10 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
     a self-loop is its own component.  Returns ``(vertex, component)``.
     """
     vertices = edges.select(F.col(src).alias("v")).union(edges.select(F.col(dst).alias("v"))).distinct()
-    current = materialize(_canonical(edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))))
+    current = store(_canonical(edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))))
     size = current.count()
     for _ in range(max_rounds):
-        nxt = materialize(_small_star(_large_star(current)))
+        nxt = store(_small_star(_large_star(current)))
         nxt_size = nxt.count()
         if nxt_size == size and nxt.join(current, ["a", "b"], "left_anti").isEmpty():
             current = nxt

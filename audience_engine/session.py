@@ -18,6 +18,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -87,3 +88,14 @@ def materialize(df: DataFrame) -> DataFrame:
     result = cached.checkpoint(eager=True)
     cached.unpersist(blocking=False)
     return result
+
+
+def store(df: DataFrame) -> DataFrame:
+    """Cut the lineage with a table in the shared checkpoint folder.
+
+    Parquet is a fraction of a checkpoint's size, and later joins know how large the table
+    is.  The partitioning is lost, so use ``materialize`` where later steps rely on it.
+    """
+    path = os.path.join(checkpoint_root(df.sparkSession), f"stored-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
