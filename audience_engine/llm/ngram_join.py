@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from audience_engine.llm.batches import map_batches
 from audience_engine.llm.shingles import shingle_sets
 from audience_engine.operators.graph.components import connected_components
-from audience_engine.session import materialize
+from audience_engine.session import store
 from audience_engine.sources.tables import read_table
 
 #: The table of n-gram frequencies has this many counters, whatever the size of the input.
@@ -226,7 +226,7 @@ class _Verifier:
     def __call__(self, pairs: DataFrame, percent: int) -> DataFrame:
         side = lambda s: self.nodes.select(F.col("node").alias(s), F.col("size").alias(f"size_{s}"), F.col("ranges").alias(f"ranges_{s}"))
         pairs = pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
-        near = materialize(map_batches(pairs.join(side("a"), "a").join(side("b"), "b"), _suffix_task, ["a", "b"], "", percent=percent))
+        near = store(map_batches(pairs.join(side("a"), "a").join(side("b"), "b"), _suffix_task, ["a", "b"], "", percent=percent))
         wanted = near.select(F.col("a").alias("node")).union(near.select("b")).distinct()
         wanted = self.nodes.join(wanted, "node").select("doc_id", "node")
         # A table of fixed size tells most texts that no pair needs before they are moved.
@@ -236,13 +236,13 @@ class _Verifier:
         texts = map_batches(self.texts.select("doc_id", "text", slot), _wanted_task, ["doc_id", "text"], "", slots=slots)
         # Only the side of ids is held in memory; the texts are not sorted.
         texts = texts.join(wanted.hint("shuffle_hash"), "doc_id").select("node", "text")
-        sets = materialize(map_batches(texts, _set_task, ["node"], "size int, brief binary, grams binary", n=self.n))
+        sets = store(map_batches(texts, _set_task, ["node"], "size int, brief binary, grams binary", n=self.n))
         # Briefs are a quarter of the size and rule out most pairs before full sets are moved.
         for column, kind in (("brief", "u2"), ("grams", "u8")):
             pairs = near
             for s in ("a", "b"):
                 pairs = pairs.join(sets.select(F.col("node").alias(s), F.col("size").alias(f"size_{s}"), F.col(column).alias(f"set_{s}")), s)
-            near = materialize(map_batches(pairs, _verify_task, ["a", "b"], "", percent=percent, kind=kind))
+            near = store(map_batches(pairs, _verify_task, ["a", "b"], "", percent=percent, kind=kind))
         return near
 
 
@@ -266,7 +266,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    profiles = materialize(map_batches(texts, _profile_task, ["doc_id"],
+    profiles = store(map_batches(texts, _profile_task, ["doc_id"],
                                        "node long, size int, ranges binary, slab int, counts binary", n=n))
     frequencies = spark.sparkContext.broadcast(_sum_counters(profiles.where("slab IS NOT NULL").select("slab", "counts")))
     rows = profiles.where("slab IS NULL")
@@ -278,7 +278,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     alike = Window.partitionBy("gram")
     # Edits make rare n-grams, which push the shared ones back: the member with the shared
     # n-gram in the first place is the least edited, and so the likeliest to be near all others.
-    lists = materialize(
+    lists = store(
         prefixes.repartition(gram)
         .select(gram.alias("gram"), F.col("keyed").bitwiseAND((1 << PLACE_BITS) - 1).cast("int").alias("place"), "node", "size")
         .withColumns({"centre": F.min(F.struct("place", "node", "size")).over(alike),
@@ -294,8 +294,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     links = verify(chosen.select(F.col("node").alias("x"), F.col("hub").alias("y")), percent)
     hubs = chosen.join(_both_ways(links, "node", "hub"), ["node", "hub"])
 
-    groups = materialize(_groups(links))
-    named = materialize(
+    groups = store(_groups(links))
+    named = store(
         lists.select("gram", "node", "size", "place").join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
         .withColumns({"main_group": F.min(F.struct("place", "node", "group")).over(alike)["group"],
                       "lowest": F.min("group").over(alike), "highest": F.max("group").over(alike)})
@@ -314,7 +314,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     pairs = pairs.where("group <> other_group AND (NOT other_outside OR node < other_node)").where(_may_be_near(percent))
     more_links = verify(_near_from_first(pairs, percent), percent)
     if not more_links.isEmpty():
-        groups = materialize(_groups(links.union(more_links)))
+        groups = store(_groups(links.union(more_links)))
 
     smallest = (nodes.select("node", "doc_id").join(groups, "node", "left").withColumn("group", F.coalesce("group", "node")))
     components = smallest.join(smallest.groupBy("group").agg(F.min("doc_id").alias("component_id")), "group").select("node", "component_id")
