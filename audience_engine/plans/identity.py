@@ -15,7 +15,7 @@ with a co-use count.  These jobs turn it into a typed graph whose vertex keys ar
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from audience_engine.operators.graph.components import connected_components
@@ -54,6 +54,26 @@ def risk_groups(edges: DataFrame) -> DataFrame:
                        F.col("component").alias("group_id"))
 
 
+def risk_group_report(groups: DataFrame, flags: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per group its accounts, how many of them were punished (status S02), and their paid orders.
+
+    Flags and orders are reduced to one row per account before they meet the groups.
+    """
+    def trimmed(column: str) -> Column:
+        return F.regexp_replace(column, r"^\s+|\s+$", "").alias("account")
+
+    # a group without accounts keeps its row, with a null account that counts nowhere
+    accounts = groups.select("group_id", F.when(F.col("type") == "uid", trimmed("vertex")).alias("account")).distinct()
+    punished = flags.where("audit_status = 'S02'").select(F.col("uid").cast("string").alias("account"),
+                                                          F.lit(1).alias("punished")).distinct()
+    paid = (orders.where("status = 'paid'").groupBy(trimmed("userid"))
+            .agg(F.count("*").alias("orders"), F.sum(F.col("amount").cast("decimal(28,6)")).alias("paid")))
+    return (accounts.join(punished, "account", "left").join(paid, "account", "left").groupBy("group_id")
+            .agg(F.count("account").alias("accounts"), F.count("punished").alias("punished"),
+                 F.coalesce(F.sum("orders"), F.lit(0)).alias("orders"),
+                 F.coalesce(F.sum("paid").cast("double"), F.lit(0.0)).alias("paid")))
+
+
 def related_lists(pairs: DataFrame) -> DataFrame:
     """Per source account, its related accounts sorted in code-point order and comma-joined."""
     return pairs.groupBy("source").agg(F.array_join(F.sort_array(F.collect_set("target")), ",").alias("related"))
@@ -124,6 +144,11 @@ def run_risk_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(groups_path)
 
 
+def run_risk_group_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    groups = risk_groups(identifier_graph(_links(spark, tables_dir), RISK_KINDS))
+    return risk_group_report(groups, read_table(spark, tables_dir, "audit_flags"), read_table(spark, tables_dir, "pay_orders"))
+
+
 def run_risk_related_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return related_accounts(identifier_graph(_links(spark, tables_dir), RISK_KINDS))
 
@@ -181,6 +206,16 @@ comp AS (SELECT v, min(c) AS c FROM reach GROUP BY v)
 SELECT substr(v, strpos(v, ':') + 1) AS vertex, split_part(v, ':', 1) AS type, c AS group_id FROM comp
 """
 
+RISK_GROUP_REPORT_SQL = "WITH g AS (" + RISK_GROUPS_SQL + """),
+members AS (SELECT DISTINCT group_id, regexp_replace(vertex, '^\\s+|\\s+$', '', 'g') AS account FROM g WHERE type = 'uid'),
+bad AS (SELECT DISTINCT CAST(uid AS VARCHAR) AS account FROM audit_flags WHERE audit_status = 'S02')
+SELECT group_id, count(DISTINCT m.account) AS accounts,
+       count(DISTINCT m.account) FILTER (m.account IN (SELECT account FROM bad)) AS punished,
+       count(o.order_id) AS orders, coalesce(sum(o.amount), 0.0) AS paid
+FROM members m LEFT JOIN pay_orders o ON o.status = 'paid' AND regexp_replace(o.userid, '^\\s+|\\s+$', '', 'g') = m.account
+GROUP BY group_id
+"""
+
 _WALK_SQL = """,
 walk(source, node, dist) AS (
   SELECT DISTINCT a, a, 0 FROM adj {source_filter}

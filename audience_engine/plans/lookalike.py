@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from audience_engine.operators.relational import bucket_top_categories, exclude_keys, fill_defaults, top_k
-from audience_engine.session import materialize, output_path
+from audience_engine.session import materialize, output_path, store
 from audience_engine.sources.sinks import write_table
 from audience_engine.sources.tables import read_table
 
@@ -113,6 +113,29 @@ def retained_centroid(vectors: DataFrame) -> Column:
     return F.array(*[F.lit(row[f"d{i}"]).cast("double") for i in range(size)])
 
 
+def group_features(rows: DataFrame) -> DataFrame:
+    """``(mate_id, feature, value)``: each group's mean of every min-max scaled feature; means of 0 are left out.
+
+    Features are the numerics, ``COLUMN=VALUE`` for categories and ``app=TOKEN`` for how often
+    an app is listed.  Only features that a row has are expanded; for the others it counts as 0.
+    """
+    apps = F.filter(F.split(F.lower("applists"), r"\|"), lambda app: app != "")
+    feature = lambda name, value: F.struct(name.alias("feature"), value.cast("double").alias("x"))
+    present = F.concat(
+        F.array(*[feature(F.lit(c), F.col(c)) for c in VECTOR_COLUMNS],
+                *[feature(F.concat(F.lit(f"{c}="), F.col(c)), F.lit(1)) for c in [*CATEGORY_DEFAULTS, "sjp"]]),
+        F.transform(F.array_distinct("apps"), lambda app: feature(
+            F.concat(F.lit("app="), app), F.size(F.filter("apps", lambda other: other == app)))))
+    sizes = rows.groupBy("mate_id").agg(F.count("*").alias("size"))
+    sums = store(rows.withColumn("apps", apps).select("mate_id", F.inline(present)).groupBy("mate_id", "feature")
+                 .agg(F.sum("x").alias("total"), F.min("x").alias("low"), F.max("x").alias("high"), F.count("*").alias("n")))
+    everywhere = F.sum("n") == rows.count()
+    ranges = sums.groupBy("feature").agg(F.when(everywhere, F.min("low")).otherwise(0.0).alias("lowest"), F.max("high").alias("highest"))
+    scaled = (F.col("total") / F.col("size") - F.col("lowest")) / (F.col("highest") - F.col("lowest"))
+    return (sums.join(ranges, "feature").join(sizes, "mate_id").where("highest = lowest OR high > lowest")
+            .select("mate_id", "feature", F.when(F.col("highest") == F.col("lowest"), 0.5).otherwise(scaled).alias("value")))
+
+
 def top_groups(profiles: DataFrame, start: str, end: str, k: int = TOP_K) -> DataFrame:
     """The k groups with most distinct users among groups with no known outcome in the period."""
     known = (profiles.where((F.col("dt") >= start) & (F.col("dt") <= end)
@@ -210,6 +233,13 @@ def run_lookalike_group_centroids(spark: SparkSession, tables_dir: str, start: s
         "mate_id", F.col("dim").cast("int"), "value")
 
 
+def run_lookalike_group_features(spark: SparkSession, tables_dir: str, start: str = DEFAULT_START,
+                                 end: str = DEFAULT_END) -> DataFrame:
+    path = output_path(spark, tables_dir, "lookalike", "group_features")
+    write_table(group_features(run_lookalike_user_rows(spark, tables_dir, start, end)), path)
+    return spark.read.parquet(path)
+
+
 def run_centroid_distances(spark: SparkSession, tables_dir: str, start: str = DEFAULT_START,
                            end: str = DEFAULT_END) -> DataFrame:
     vectors, _, _, candidates, _ = _candidates_and_seeds(spark, tables_dir, start, end)
@@ -321,3 +351,22 @@ d AS (SELECT a.mate_id AS idA, b.mate_id AS idB, sqrt(""" + " + ".join(
     f"(a.c{i} - b.c{i}) * (a.c{i} - b.c{i})" for i in range(len(VECTOR_COLUMNS))) + """) AS dist FROM a, b)
 SELECT idA, idB, dist FROM d WHERE dist < 0.5
 """
+
+LOOKALIKE_GROUP_FEATURES_SQL = """
+WITH r AS MATERIALIZED (SELECT row_number() OVER () AS rid, * FROM (""" + LOOKALIKE_USER_ROWS_SQL + """)),
+present AS (
+  """ + " UNION ALL ".join(
+    [f"SELECT rid, '{c}' AS feature, CAST({c} AS DOUBLE) AS x FROM r" for c in VECTOR_COLUMNS]
+    + [f"SELECT rid, '{c}=' || {c}, 1 FROM r" for c in [*CATEGORY_DEFAULTS, "sjp"]]) + """
+  UNION ALL
+  SELECT rid, 'app=' || app, count(*) FROM (SELECT rid, unnest(string_split(lower(applists), '|')) AS app FROM r)
+  WHERE app <> '' GROUP BY ALL
+),
+dense AS (
+  SELECT r.mate_id, f.feature, coalesce(p.x, 0) AS x
+  FROM r CROSS JOIN (SELECT DISTINCT feature FROM present) f LEFT JOIN present p ON p.rid = r.rid AND p.feature = f.feature
+),
+ranges AS (SELECT feature, min(x) AS lo, max(x) AS hi FROM dense GROUP BY feature)
+SELECT mate_id, feature, avg(CASE WHEN hi = lo THEN 0.5 ELSE (x - lo) / (hi - lo) END) AS value
+FROM dense JOIN ranges USING (feature) GROUP BY ALL HAVING value > 0
+"""
