@@ -55,7 +55,8 @@ def _chunks(data: np.ndarray) -> Iterator[np.ndarray]:
         end = at + CHUNK_BYTES + int(spaces[0]) if len(spaces) else len(data)
         yield data[at:end]
         at = end
-    yield data[at:]
+    if at < len(data):
+        yield data[at:]
 
 
 def _sets(words: np.ndarray, counts: np.ndarray, n: int) -> Iterator[np.ndarray]:

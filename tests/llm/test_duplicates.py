@@ -7,11 +7,13 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from audience_engine.llm.embedding_neighbors import embedding_duplicates
 from audience_engine.llm.exact_dedup import exact_duplicates
 from audience_engine.llm.ngram_join import near_duplicates
+from audience_engine.llm.shingles import CHUNK_BYTES, shingle_sets
 
 
 def smallest_reachable(ids, links):
@@ -90,6 +92,15 @@ def test_near_copies_lose_no_link(spark, seed):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(sets[i]), component[i]) for i in component}
 
 
+@pytest.mark.parametrize("end", ["", " ", " last", "\n" * 9])
+def test_sets_of_texts_longer_than_a_chunk(end):
+    unbroken = "x" * (CHUNK_BYTES + 10) + end
+    straddling = "a b c d e f " + unbroken
+    many = "one two three four five six " * (CHUNK_BYTES // 20) + end
+    texts = [unbroken, "short text", straddling, many]
+    assert [len(s) for s in shingle_sets(pa.array(texts), 5)] == [len(word_sets(t)) for t in texts]
+
+
 def test_near_copies_of_nothing(spark):
     docs = spark.createDataFrame([(1, None), (2, "")], "doc_id long, text string")
     assert sorted(map(tuple, near_duplicates(docs).collect())) == [(1, 0, 1), (2, 0, 2)]
