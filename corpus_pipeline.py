@@ -10,6 +10,7 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from audience_engine.llm.exact_dedup import exact_duplicates
 from audience_engine.llm.language_id import UNDETERMINED, identify_languages
@@ -25,9 +26,10 @@ def _keep(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without a text in any language."""
+    """Drop documents without a letter; the others stay even if no label tells their language."""
     carried = [c for c in docs.columns if c != "doc_id"]
-    return identify_languages(docs, carried=carried).where(f"lang_pred <> '{UNDETERMINED}'").select(docs.columns)
+    has_language = (F.col("lang_pred") != UNDETERMINED) | F.col("text").rlike(r"\p{L}")
+    return identify_languages(docs, carried=carried).where(has_language).select(docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -22,3 +22,11 @@ def test_copies_go_and_clean_documents_stay(spark, tmp_path):
     kept = {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).select("doc_id").distinct().collect()}
     # Of equal texts the longest stays; of near copies the smallest id.
     assert kept == {0, 2, 3, 4, 5, 6}
+
+
+def test_documents_without_labels_stay(spark, tmp_path):
+    rows = [(1, "some words"), (2, "\u0e20\u0e32\u0e29\u0e32"), (3, None), (4, ""), (5, "12 + 3\n")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "CAST(NULL AS string) AS lang")
+    kept = corpus_pipeline.keep_languages(spark, docs, str(tmp_path))
+    assert kept.columns == docs.columns
+    assert {r.doc_id for r in kept.collect()} == {1, 2}
