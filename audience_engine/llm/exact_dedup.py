@@ -27,7 +27,8 @@ def _merge(runs: DataFrame) -> DataFrame:
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", fan_in: int = 16) -> DataFrame:
     """Group documents whose texts are equal after deleting ASCII white space.
 
-    Of each group the longest original text stays, then the smallest id.  A null text
+    Of each group the longest original text stays, then the smallest id; a null id comes
+    last.  Exactly one row of a group is ``kept``, also when rows share an id.  A null text
     counts as empty, and all empty texts form one group.  Other columns are ignored, so
     their names cannot clash.  An empty input gives an empty result.
 
@@ -36,11 +37,13 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     digests = texts.select(
         "doc_id", (-F.length("text")).alias("shortness"), F.spark_partition_id().cast("long").alias("run"),
+        F.monotonically_increasing_id().alias("row"),
         F.unhex(F.sha2(F.translate("text", WHITE_SPACE, ""), 256)).alias("sha"),
     ).withColumn("digest", F.xxhash64("sha"))
     digests = materialize(digests)
 
-    runs = [_merge(digests.select("run", *KEY, F.struct("shortness", "doc_id").alias("best"), F.lit(1).alias("copies")))]
+    best = F.struct("shortness", F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")
+    runs = [_merge(digests.select("run", *KEY, best.alias("best"), F.lit(1).alias("copies")))]
     count = (digests.agg(F.max("run")).first()[0] or 0) + 1
     while count > 1:
         runs.append(_merge(runs[-1].withColumn("run", F.floor(F.col("run") / fan_in))))
@@ -53,7 +56,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
                    .join(above, ["parent", *KEY]).drop("parent"))
     return digests.join(winners, ["run", *KEY]).select(
         "doc_id", F.col("best.doc_id").alias("keep_id"), F.col("copies").alias("group_size"),
-        (F.col("doc_id") == F.col("best.doc_id")).alias("kept"), F.lower(F.hex("sha")).alias("text_sha256"))
+        (F.col("row") == F.col("best.row")).alias("kept"), F.lower(F.hex("sha")).alias("text_sha256"))
 
 
 def run_exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -67,9 +70,10 @@ WITH texts AS (
            sha256(regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]', '', 'g')) AS text_sha256
     FROM documents
 ), ranked AS (
-    SELECT *, first_value(doc_id) OVER (PARTITION BY text_sha256 ORDER BY n_chars DESC, doc_id) AS keep_id,
+    SELECT *, first_value(doc_id) OVER best_first AS keep_id, row_number() OVER best_first = 1 AS kept,
            count(*) OVER (PARTITION BY text_sha256) AS group_size
     FROM texts
+    WINDOW best_first AS (PARTITION BY text_sha256 ORDER BY n_chars DESC, doc_id NULLS LAST)
 )
-SELECT doc_id, keep_id, group_size, doc_id = keep_id AS kept, text_sha256 FROM ranked
+SELECT doc_id, keep_id, group_size, kept, text_sha256 FROM ranked
 """

@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,13 +17,28 @@ from audience_engine.llm.exact_dedup import exact_duplicates
 from audience_engine.llm.language_id import UNDETERMINED, identify_languages
 from audience_engine.llm.ngram_join import near_duplicates
 from audience_engine.llm.packing import pack_documents
-from audience_engine.session import checkpoint_root
+from audience_engine.session import checkpoint_root, store
 from audience_engine.sources.tables import read_table
 
 
-def _keep(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents with these ids; only the ids are held in memory, the texts are not sorted."""
-    return docs.join(ids.select("doc_id").hint("shuffle_hash"), "doc_id", "left_semi").select(docs.columns)
+def _with_row_keys(docs: DataFrame) -> DataFrame:
+    """Add ``row_key``, which tells rows apart whose ``doc_id`` is repeated or null.
+
+    It is the row's place in its file, the same each time the files are read, and sorts by
+    ``doc_id`` first, null last.
+    """
+    try:
+        place = docs.select("_metadata.file_path", "_metadata.row_index").columns
+    except AnalysisException:  # not read from Parquet files
+        return _with_row_keys(store(docs))
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", *[F.col(f"_metadata.{c}").alias(c) for c in place])
+    return docs.withColumn("row_key", key)
+
+
+def _keep(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """The documents with these row keys; only the keys are held in memory, the texts are not sorted."""
+    kept = rows.select(F.col("doc_id").alias("row_key")).hint("shuffle_hash")
+    return docs.join(kept, "row_key", "left_semi").drop("row_key")
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -34,12 +50,14 @@ def keep_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the fullest of all documents that differ in white space only."""
-    return _keep(docs, exact_duplicates(docs).where("kept"))
+    docs = _with_row_keys(docs)
+    return _keep(docs, exact_duplicates(docs, "row_key").where("kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group linked by similar word 5-grams."""
-    return _keep(docs, near_duplicates(docs).where("doc_id = component_id"))
+    docs = _with_row_keys(docs)
+    return _keep(docs, near_duplicates(docs, "row_key").where("doc_id = component_id"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -52,6 +52,19 @@ def test_exact_copies(spark):
     assert exact_duplicates(docs.limit(0)).count() == 0
 
 
+def test_one_exact_copy_stays_of_rows_with_repeated_or_null_ids(spark):
+    rows = [(1, "a b"), (1, "a b"), (None, "a b"), (None, "c"), (None, "c"), (3, "d"), (None, "d  "), (1, "e")]
+    found = exact_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(3), fan_in=2).collect()
+    assert len(found) == len(rows)
+    groups = {}
+    for r in found:
+        groups.setdefault((r.text_sha256, r.keep_id, r.group_size), []).append((r.doc_id, r.kept))
+    assert sorted((size, keep, [i for i, kept in members if kept]) for (_, keep, size), members in groups.items() if keep) == [
+        (1, 1, [1]), (3, 1, [1])]
+    assert sorted((size, [i for i, kept in members if kept]) for (_, keep, size), members in groups.items() if not keep) == [
+        (2, [None]), (2, [None])]
+
+
 def word_sets(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()

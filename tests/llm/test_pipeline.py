@@ -30,3 +30,20 @@ def test_documents_without_labels_stay(spark, tmp_path):
     kept = corpus_pipeline.keep_languages(spark, docs, str(tmp_path))
     assert kept.columns == docs.columns
     assert {r.doc_id for r in kept.collect()} == {1, 2}
+
+
+def test_copies_with_repeated_or_null_ids_go(spark, tmp_path):
+    words = [f"word{i}" for i in range(60)]
+    text, other, third = " ".join(words[:30]), " ".join(words[30:]), " ".join(reversed(words))
+    rows = [(1, text), (1, text), (None, text), (1, other), (None, third), (None, third), (None, third + " more"), (2, other + " more")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    docs.write.parquet(str(tmp_path / "docs"))
+    for source in (docs, spark.read.parquet(str(tmp_path / "docs"))):
+        distinct = corpus_pipeline.drop_exact_copies(spark, source, str(tmp_path))
+        assert distinct.columns == docs.columns
+        assert sorted(map(tuple, distinct.collect()), key=str) == sorted(
+            [(1, text), (1, other), (None, third), (None, third + " more"), (2, other + " more")], key=str)
+    distinct.write.parquet(str(tmp_path / "distinct"))
+    left = corpus_pipeline.drop_near_copies(spark, spark.read.parquet(str(tmp_path / "distinct")), str(tmp_path))
+    kept = sorted(map(tuple, left.collect()), key=str)
+    assert len(kept) == 3 and {(1, text), (1, other)} < set(kept) and {i for i, _ in kept} == {1, None}
