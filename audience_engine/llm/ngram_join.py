@@ -20,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from audience_engine.llm.batches import map_batches
@@ -254,6 +254,16 @@ def _groups(links: DataFrame) -> DataFrame:
     return connected_components(links, "a", "b").select(F.col("vertex").alias("node"), F.col("component").alias("group"))
 
 
+def _mixed_lists(members: DataFrame, named: str, first: Column) -> DataFrame:
+    """The n-grams whose members differ in ``named``, each with the ``first`` of its members.
+
+    Long lists are aggregated before they are exchanged.  The table is stored, so that its
+    join back to the members can be split within an n-gram.
+    """
+    return store(members.groupBy("gram").agg(F.min(first).alias("first"), F.min(named).alias("lowest"), F.max(named).alias("highest"))
+                 .where("lowest <> highest").select("gram", "first"))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", n: int = 5, percent: int = 80) -> DataFrame:
     """Group texts that are linked by an n-gram similarity of at least ``percent`` hundredths.
 
@@ -274,18 +284,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     prefixes = map_batches(texts.select("text"), _prefix_task, [], "keyed long, node long, size int",
                            n=n, percent=percent, frequencies=frequencies)
-    gram = F.shiftright("keyed", PLACE_BITS)
-    alike = Window.partitionBy("gram")
+    prefixes = prefixes.select(F.shiftright("keyed", PLACE_BITS).alias("gram"),
+                               F.col("keyed").bitwiseAND((1 << PLACE_BITS) - 1).cast("int").alias("place"), "node", "size")
     # Edits make rare n-grams, which push the shared ones back: the member with the shared
     # n-gram in the first place is the least edited, and so the likeliest to be near all others.
+    centres = _mixed_lists(prefixes, "node", F.struct("place", "node", "size"))
     lists = store(
-        prefixes.repartition(gram)
-        .select(gram.alias("gram"), F.col("keyed").bitwiseAND((1 << PLACE_BITS) - 1).cast("int").alias("place"), "node", "size")
-        .withColumns({"centre": F.min(F.struct("place", "node", "size")).over(alike),
-                      "lowest": F.min("node").over(alike), "highest": F.max("node").over(alike)})
-        .where("lowest <> highest")
-        .select("gram", "node", "size", "place", *[F.col(f"centre.{c}").alias(f"other_{c}") for c in ("node", "size", "place")])
-        .distinct())
+        prefixes.join(centres, "gram")
+        .select("gram", "node", "size", "place", *[F.col(f"first.{c}").alias(f"other_{c}") for c in ("node", "size", "place")])
+        .repartition("gram", "node").distinct())
 
     verify = _Verifier(texts, nodes, n)
     # The centres of a large group's lists differ; most of its nodes agree on the one chosen here.
@@ -295,11 +302,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     hubs = chosen.join(_both_ways(links, "node", "hub"), ["node", "hub"])
 
     groups = store(_groups(links))
+    members = (lists.select("gram", "node", "size", "place").join(groups, "node", "left")
+               .withColumn("group", F.coalesce("group", "node")))
     named = store(
-        lists.select("gram", "node", "size", "place").join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
-        .withColumns({"main_group": F.min(F.struct("place", "node", "group")).over(alike)["group"],
-                      "lowest": F.min("group").over(alike), "highest": F.max("group").over(alike)})
-        .where("lowest <> highest").withColumn("outside", F.col("group") != F.col("main_group"))
+        members.join(_mixed_lists(members, "group", F.struct("place", "node", "group")), "gram")
+        .withColumn("outside", F.col("group") != F.col("first.group"))
         .join(hubs, "node", "left").select("gram", "node", "size", "place", "group", "outside", "hub"))
     outside = named.where("outside").drop("outside", "hub")
     others = named.select("gram", "hub", *[F.col(c).alias(f"other_{c}") for c in ("node", "size", "place", "group", "outside")])

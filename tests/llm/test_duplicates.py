@@ -10,10 +10,12 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from audience_engine.llm import ngram_join
 from audience_engine.llm.embedding_neighbors import embedding_duplicates
 from audience_engine.llm.exact_dedup import exact_duplicates
 from audience_engine.llm.ngram_join import near_duplicates
 from audience_engine.llm.shingles import CHUNK_BYTES, shingle_sets
+from audience_engine.session import store
 
 
 def smallest_reachable(ids, links):
@@ -114,6 +116,19 @@ def test_sets_of_texts_longer_than_a_chunk(end):
     assert [len(s) for s in shingle_sets(pa.array(texts), 5)] == [len(word_sets(t)) for t in texts]
 
 
+def test_near_copies_sort_no_list_in_one_task(spark, monkeypatch):
+    plans = []
+
+    def noting(df):
+        plans.append(df._jdf.queryExecution().toString())
+        return store(df)
+
+    monkeypatch.setattr(ngram_join, "store", noting)
+    docs = spark.createDataFrame(list(enumerate(edited_texts(3)[:60])), "doc_id long, text string")
+    assert near_duplicates(docs).count() == 60
+    assert plans and not any("Window" in plan for plan in plans)
+
+
 def test_near_copies_of_nothing(spark):
     docs = spark.createDataFrame([(1, None), (2, "")], "doc_id long, text string")
     assert sorted(map(tuple, near_duplicates(docs).collect())) == [(1, 0, 1), (2, 0, 2)]
