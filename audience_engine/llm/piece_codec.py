@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from audience_engine.llm.batches import map_batches
 from audience_engine.llm.files import read_shared_bytes
-from audience_engine.llm.unigram import SPACE, UnigramModel, split_words
+from audience_engine.llm.unigram import SPACE, WORD, UnigramModel, split_words
 from audience_engine.sources.tables import read_table
 
 #: Words remembered at most; then the memory starts afresh.
@@ -30,6 +30,7 @@ class PieceCodec:
     def __init__(self, model: UnigramModel):
         self._model = model
         self._known: dict[str, bytes] = {}
+        self._own_mark = np.array([model.byte_ids[b] for b in SPACE.encode()], "<i4").tobytes()
         self._automaton = ahocorasick.Automaton()
         for piece, score in model.scores.items():
             self._automaton.add_word(piece, (len(piece), score, model.ids[piece]))
@@ -68,8 +69,14 @@ class PieceCodec:
         return np.array(ids[::-1], "<i4").tobytes()
 
     def encode(self, text: str) -> bytes:
-        """Little-endian 32-bit ids."""
-        words = split_words(text)
+        """Little-endian 32-bit ids; a ``▁`` of the text's own is spelled in bytes, as the pieces' mark is a space."""
+        if SPACE in text:
+            first, *others = text.split(SPACE)
+            return self._own_mark.join([self._words([SPACE] if not first else split_words(first)),
+                                        *[self._words(WORD.findall(part.replace(" ", SPACE))) for part in others]])
+        return self._words(split_words(text))
+
+    def _words(self, words: list[str]) -> bytes:
         if len(self._known) > MEMORY:
             self._known.clear()
         for word in set(words).difference(self._known):
@@ -77,9 +84,9 @@ class PieceCodec:
         return b"".join(map(self._known.__getitem__, words))
 
     def decode(self, ids: bytes) -> str:
-        """The text that was encoded; a ``▁`` of its own comes back as a space."""
+        """The text that was encoded."""
         pieces = self._model.pieces
-        return b"".join([pieces[i] for i in np.frombuffer(ids, "<i4").tolist()]).decode().replace(SPACE, " ")[1:]
+        return b"".join([pieces[i] for i in np.frombuffer(ids, "<i4").tolist()]).decode()[1:]
 
 
 def _encode_task(batches: Iterator[pa.RecordBatch], model, by_rank: bool, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
@@ -99,7 +106,7 @@ def _encode_task(batches: Iterator[pa.RecordBatch], model, by_rank: bool, schema
             encoded = codec.encode(text)
             keys.append(key)
             ids.append(encoded)
-            same.append(codec.decode(encoded) == text.replace(SPACE, " "))
+            same.append(codec.decode(encoded) == text)
             held += len(encoded) // 4
             if held > SLICE_IDS:
                 yield rows(keys, ids, same)

@@ -43,7 +43,7 @@ class UnigramModel:
         by_byte = {int(names[i][3:5], 16): i for i in range(count) if sp.is_byte(i)}
         if len(by_byte) < 256:
             raise ValueError("the model has no byte pieces, so some texts could not be restored")
-        pieces = [b"" if sp.is_control(i) or sp.is_unknown(i) else names[i].encode() for i in range(count)]
+        pieces = [b"" if sp.is_control(i) or sp.is_unknown(i) else names[i].replace(SPACE, " ").encode() for i in range(count)]
         for value, i in by_byte.items():
             pieces[i] = bytes([value])
         return cls(scores, {names[i]: i for i in ordinary}, [by_byte[b] for b in range(256)],

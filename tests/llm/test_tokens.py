@@ -10,7 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from audience_engine.llm.packing import pack_documents
-from audience_engine.llm.piece_codec import encode_pieces
+from audience_engine.llm.piece_codec import PieceCodec, encode_pieces
 from audience_engine.llm.token_counts import count_tokens, count_word_tokens
 from audience_engine.llm.unigram import UnigramModel, split_words
 
@@ -83,6 +83,14 @@ def test_piece_ids_restore_texts_and_score_best(docs):
     assert encode_pieces(docs.limit(0), path).count() == 0
 
 
+def test_the_mark_of_spaces_in_a_text_is_restored():
+    with open(tokenizer_file("piece_bpe_32k.model"), "rb") as f:
+        codec = PieceCodec(UnigramModel.load(f.read(), True))
+    for text in ("▁", "▁ under", "a▁b", " ▁▁ a ▁", "a b▁ c  d▁"):
+        assert codec.decode(codec.encode(text)) == text
+    assert codec.encode("a▁b") != codec.encode("a b")
+
+
 def test_token_counts(docs):
     path = tokenizer_file("piece_bpe_32k.model")
     counted = {r.doc_id: (r.n_words, r.n_tokens) for r in count_tokens(docs.repartition(4), path).collect()}
