@@ -272,7 +272,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     other columns are ignored.
 
     Returns ``(doc_id, n_shingles, component_id)``: the size of the text's set and the
-    smallest id that can be reached over links, its own included.
+    smallest id that can be reached over links, its own included.  Links themselves are
+    neither returned nor counted, since pairs within a linked group are not all verified.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
