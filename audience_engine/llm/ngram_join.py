@@ -8,9 +8,9 @@ remaining pair is verified once on its full sets.
 Texts with equal sets are one node.  Each node is first compared with one
 hub only, a member of an n-gram's list that it shares with many others; what is linked by
 then needs no further comparison.  The nodes outside a list's main group are then compared
-with the hubs found there, and with the nodes around those hubs that are within reach.
-So no link between groups is lost, though a large group of near copies is never expanded
-into all its pairs.
+with the hubs found there.  Those within reach of a hub, but not linked to it, are compared
+with the nodes around it that differ from the hub in the same n-grams.  So no link between
+groups is lost, though a large group of near copies is never expanded into all its pairs.
 """
 
 from __future__ import annotations
@@ -37,7 +37,7 @@ SUFFIX_RANGES = 64
 #: Different n-grams in one list cost a comparison at most, and rows stay small.
 PLACE_BITS = 24
 #: Sets that a task remembers, to pass over the copies of a text.
-MEMORY = 500_000
+MEMORY = 200_000
 
 
 def _node(grams: np.ndarray) -> int:
@@ -177,25 +177,60 @@ def _set_task(batches: Iterator[pa.RecordBatch], n: int, schema: pa.Schema) -> I
 def _suffix_task(batches: Iterator[pa.RecordBatch], percent: int, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     """Drop pairs whose sets differ too much in how many n-grams fall in each range of hashes."""
     for batch in batches:
-        a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), "u1").reshape(-1, SUFFIX_RANGES).astype("i2")
-                for c in ("ranges_a", "ranges_b"))
-        size = batch.column("size_a").to_numpy().astype("i8") + batch.column("size_b").to_numpy()
+        x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), "u1").reshape(-1, SUFFIX_RANGES).astype("i2")
+                for c in ("ranges_x", "ranges_y"))
+        size = batch.column("size_x").to_numpy().astype("i8") + batch.column("size_y").to_numpy()
         # similarity t means at most (1 - t) / (1 + t) of both sizes lie in one set only
-        near = np.abs(a - b).sum(1) * (100 + percent) <= size * (100 - percent)
-        yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], schema=schema).filter(pa.array(near))
+        near = np.abs(x - y).sum(1) * (100 + percent) <= size * (100 - percent)
+        yield pa.RecordBatch.from_arrays([batch.column("x"), batch.column("y")], schema=schema).filter(pa.array(near))
 
 
-def _verify_task(batches: Iterator[pa.RecordBatch], percent: int, kind: str, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """Keep pairs that share enough; in briefs, hashes that fell together count as shared."""
+def _verify_task(batches: Iterator[pa.RecordBatch], percent: int, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Keep pairs whose briefs share enough; hashes that fell together count as shared."""
     for batch in batches:
         near = []
-        for set_a, set_b, size_a, size_b in zip(batch.column("set_a"), batch.column("set_b"), batch.column("size_a").to_pylist(),
-                                                batch.column("size_b").to_pylist()):
-            a, b = np.frombuffer(set_a.as_buffer(), kind), np.frombuffer(set_b.as_buffer(), kind)
-            both = np.sort(np.concatenate([a, b]), kind="stable")
-            shared = int((both[1:] == both[:-1]).sum()) + min(size_a - len(a), size_b - len(b))
-            near.append(100 * shared >= percent * (size_a + size_b - shared))
-        yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], schema=schema).filter(pa.array(near, pa.bool_()))
+        for set_x, set_y, size_x, size_y in zip(batch.column("set_x"), batch.column("set_y"), batch.column("size_x").to_pylist(),
+                                                batch.column("size_y").to_pylist()):
+            x, y = np.frombuffer(set_x.as_buffer(), "u2"), np.frombuffer(set_y.as_buffer(), "u2")
+            both = np.sort(np.concatenate([x, y]), kind="stable")
+            shared = int((both[1:] == both[:-1]).sum()) + min(size_x - len(x), size_y - len(y))
+            near.append(100 * shared >= percent * (size_x + size_y - shared))
+        yield pa.RecordBatch.from_arrays([batch.column("x"), batch.column("y")], schema=schema).filter(pa.array(near, pa.bool_()))
+
+
+def _least_common(differences: int, size: int, hub_size: int, linked: bool, percent: int) -> int:
+    """How many differences from a hub a node must share with one that it is linked to across the hub's limit.
+
+    If y is linked to a hub and x is linked to y but not to the hub, then x and y differ from
+    the hub in common n-grams: in more than half of those of y, and in half as many as x has
+    beyond the limit.  Otherwise their differences would add up.
+    """
+    whole, limit = 100 + percent, 100 - percent
+    if linked:
+        return (whole * differences + limit * (hub_size - size)) // (2 * whole) + 1
+    return max(-((limit * (size + hub_size) - whole * differences) // (2 * whole)), 1)
+
+
+def _compare_task(batches: Iterator[pa.RecordBatch], percent: int, least: int, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Compare full sets; of pairs with a similarity of at least ``least``, tell all n-grams in which they differ."""
+    for batch in batches:
+        near, linked, common, apart = [], [], [], []
+        for row, (set_x, set_y) in enumerate(zip(batch.column("set_x"), batch.column("set_y"))):
+            x, y = np.frombuffer(set_x.as_buffer(), "u8"), np.frombuffer(set_y.as_buffer(), "u8")
+            both = np.sort(np.concatenate([x, y]), kind="stable")
+            again = both[1:] == both[:-1]
+            shared = int(again.sum())
+            if 100 * shared >= least * (len(both) - shared):
+                once = np.ones(len(both), bool)
+                once[1:] &= ~again
+                once[:-1] &= ~again
+                near.append(row)
+                linked.append(100 * shared >= percent * (len(both) - shared))
+                apart.append(both[once].view("i8"))
+                common.append(_least_common(len(apart[-1]), len(x), len(y), linked[-1], percent))
+        rows = pa.array(near, "i8")
+        yield pa.RecordBatch.from_arrays([batch.column("x").take(rows), batch.column("y").take(rows), pa.array(linked, pa.bool_()),
+                                          pa.array(common, "i4"), pa.array(apart, schema.field("apart").type)], schema=schema)
 
 
 def _may_be_near(percent: int) -> Column:
@@ -220,14 +255,20 @@ def _near_from_first(pairs: DataFrame, percent: int) -> DataFrame:
 class _Verifier:
     """Checks pairs of nodes on their full sets, which are made from one text of each node."""
 
-    def __init__(self, texts: DataFrame, nodes: DataFrame, n: int):
-        self.texts, self.nodes, self.n = texts, nodes, n
+    def __init__(self, texts: DataFrame, nodes: DataFrame, n: int, percent: int):
+        self.texts, self.nodes, self.n, self.percent = texts, nodes, n, percent
+
+    def __call__(self, pairs: DataFrame, least: int | None = None) -> DataFrame:
+        """The pairs ``(x, y)`` with a similarity of at least ``least``.
 
-    def __call__(self, pairs: DataFrame, percent: int) -> DataFrame:
+        ``linked`` tells whether they reach the operator's own limit, ``apart`` holds the
+        n-grams that only one of them has, and ``common`` is for ``_across_hubs``.
+        """
+        least = self.percent if least is None else least
         side = lambda s: self.nodes.select(F.col("node").alias(s), F.col("size").alias(f"size_{s}"), F.col("ranges").alias(f"ranges_{s}"))
-        pairs = pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
-        near = store(map_batches(pairs.join(side("a"), "a").join(side("b"), "b"), _suffix_task, ["a", "b"], "", percent=percent))
-        wanted = near.select(F.col("a").alias("node")).union(near.select("b")).distinct()
+        near = store(map_batches(pairs.select("x", "y").distinct().join(side("x"), "x").join(side("y"), "y"),
+                                 _suffix_task, ["x", "y"], "", percent=least))
+        wanted = near.select(F.col("x").alias("node")).union(near.select("y")).distinct()
         wanted = self.nodes.join(wanted, "node").select("doc_id", "node")
         # A table of fixed size tells most texts that no pair needs before they are moved.
         slot = F.pmod(F.xxhash64("doc_id"), F.lit(1 << COUNTERS_LOG2)).alias("slot")
@@ -237,21 +278,41 @@ class _Verifier:
         # Only the side of ids is held in memory; the texts are not sorted.
         texts = texts.join(wanted.hint("shuffle_hash"), "doc_id").select("node", "text")
         sets = store(map_batches(texts, _set_task, ["node"], "size int, brief binary, grams binary", n=self.n))
-        # Briefs are a quarter of the size and rule out most pairs before full sets are moved.
-        for column, kind in (("brief", "u2"), ("grams", "u8")):
-            pairs = near
-            for s in ("a", "b"):
-                pairs = pairs.join(sets.select(F.col("node").alias(s), F.col("size").alias(f"size_{s}"), F.col(column).alias(f"set_{s}")), s)
-            near = store(map_batches(pairs, _verify_task, ["a", "b"], "", percent=percent, kind=kind))
-        return near
 
+        def with_sets(pairs: DataFrame, column: str) -> DataFrame:
+            for s in ("x", "y"):
+                pairs = pairs.join(sets.select(F.col("node").alias(s), F.col("size").alias(f"size_{s}"), F.col(column).alias(f"set_{s}")), s)
+            return pairs
 
-def _both_ways(pairs: DataFrame, one: str, other: str) -> DataFrame:
-    return pairs.toDF(one, other).union(pairs.toDF(other, one).select(one, other))
+        # Briefs are a quarter of the size and rule out most pairs before full sets are moved.
+        near = store(map_batches(with_sets(near, "brief"), _verify_task, ["x", "y"], "", percent=least))
+        return store(map_batches(with_sets(near, "grams"), _compare_task, ["x", "y"], "linked boolean, common int, apart array<long>",
+                                 percent=self.percent, least=least))
 
 
 def _groups(links: DataFrame) -> DataFrame:
-    return connected_components(links, "a", "b").select(F.col("vertex").alias("node"), F.col("component").alias("group"))
+    return connected_components(links, "x", "y").select(F.col("vertex").alias("node"), F.col("component").alias("group"))
+
+
+def _across_hubs(within_reach: DataFrame, linked: DataFrame) -> DataFrame:
+    """Pairs of a node near a hub and one linked to the hub that may be linked to each other.
+
+    Both differ from the hub in ``common`` n-grams at least.  So they share one of the rarest
+    few differences that are found on both sides; an edit that no other text has counts for
+    nothing, and most nodes drop out here.
+    """
+    rows = lambda found: found.select(F.col("x").alias("node"), F.col("y").alias("hub"), "common", F.explode("apart").alias("gram"))
+    far, near = rows(within_reach), rows(linked.join(within_reach.select("y").distinct(), "y", "left_semi"))
+    count = lambda side, name: side.groupBy("hub", "gram").agg(F.count("*").alias(name))
+    counts = store(count(far, "far").join(count(near, "near"), ["hub", "gram"]).select("hub", "gram", (F.col("far") + F.col("near")).alias("often")))
+
+    def rarest(side: DataFrame, name: str) -> DataFrame:
+        return (side.join(counts, ["hub", "gram"]).groupBy("node", "hub", "common")
+                .agg(F.array_sort(F.collect_list(F.struct("often", "gram"))).alias("apart"))
+                .withColumn("length", F.size("apart") - F.col("common") + 1).where("length > 0")
+                .select(F.col("node").alias(name), "hub", F.explode(F.slice("apart.gram", 1, F.col("length"))).alias("gram")))
+
+    return rarest(far, "x").join(rarest(near, "y"), ["hub", "gram"]).select("x", "y")
 
 
 def _mixed_lists(members: DataFrame, named: str, first: Column) -> DataFrame:
@@ -295,12 +356,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         .select("gram", "node", "size", "place", *[F.col(f"first.{c}").alias(f"other_{c}") for c in ("node", "size", "place")])
         .repartition("gram", "node").distinct())
 
-    verify = _Verifier(texts, nodes, n)
+    verify = _Verifier(texts, nodes, n, percent)
     # The centres of a large group's lists differ; most of its nodes agree on the one chosen here.
     chosen = (lists.where("node <> other_node").where(_may_be_near(percent)).groupBy("node")
               .agg(F.min(F.struct("other_place", "other_node"))["other_node"].alias("hub")))
-    links = verify(chosen.select(F.col("node").alias("x"), F.col("hub").alias("y")), percent)
-    hubs = chosen.join(_both_ways(links, "node", "hub"), ["node", "hub"])
+    links = verify(chosen.select(F.col("node").alias("x"), F.col("hub").alias("y")))
+    hubs = links.select(F.col("x").alias("node"), F.col("y").alias("hub"))
 
     groups = store(_groups(links))
     members = (lists.select("gram", "node", "size", "place").join(groups, "node", "left")
@@ -311,16 +372,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         .join(hubs, "node", "left").select("gram", "node", "size", "place", "group", "outside", "hub"))
     outside = named.where("outside").drop("outside", "hub")
     others = named.select("gram", "hub", *[F.col(c).alias(f"other_{c}") for c in ("node", "size", "place", "group", "outside")])
+    pairs = (outside.join(others.where("hub IS NULL"), "gram")
+             .where("group <> other_group AND (NOT other_outside OR node < other_node)").where(_may_be_near(percent)))
+
     # Distances of sets obey the triangle inequality: a node can only be near those linked to
-    # a hub if its distance to the hub is at most twice the limit.
+    # a hub if its distance to the hub is at most twice the limit.  Then it is linked to the
+    # hub too, or differs from it in the same n-grams as the node that it is near.
     around = others.where("hub IS NOT NULL").select("gram", "hub", "other_group").distinct()
-    within_reach = _both_ways(verify(
-        outside.join(around, "gram").where("group <> other_group").select(F.col("node").alias("x"), F.col("hub").alias("y")),
-        max(2 * percent - 100, 0)), "node", "hub")
-    pairs = (outside.join(others.where("hub IS NULL").drop("hub"), "gram")
-             .unionByName(outside.join(within_reach, "node").join(others, ["gram", "hub"]).drop("hub")))
-    pairs = pairs.where("group <> other_group AND (NOT other_outside OR node < other_node)").where(_may_be_near(percent))
-    more_links = verify(_near_from_first(pairs, percent), percent)
+    within_reach = verify(outside.join(around, "gram").where("group <> other_group").select(F.col("node").alias("x"), F.col("hub").alias("y")),
+                          max(2 * percent - 100, 0))
+    pairs = _near_from_first(pairs, percent).union(_across_hubs(within_reach.where("NOT linked"), links))
+    more_links = within_reach.where("linked").union(verify(pairs))
     if not more_links.isEmpty():
         groups = store(_groups(links.union(more_links)))
 

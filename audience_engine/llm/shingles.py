@@ -12,7 +12,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 2_000_000
+#: Texts are hashed in blocks of this size, whose working arrays take about 50 times as much.
+CHUNK_BYTES = 500_000
 SPACES = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], "u1")
 _RANDOM = np.random.Generator(np.random.PCG64(20_240_101))

@@ -107,6 +107,23 @@ def test_near_copies_lose_no_link(spark, seed):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(sets[i]), component[i]) for i in component}
 
 
+def test_nodes_across_a_hubs_limit_share_differences():
+    rng = np.random.default_rng(4)
+    near = lambda a, b: 100 * len(a & b) >= 80 * len(a | b)
+    seen = 0
+    for _ in range(60_000):
+        hub = set(range(size := int(rng.integers(8, 40))))
+        edit = lambda s: {int(e) for e in s if rng.random() > 0.09} | {int(e) for e in rng.integers(size, size + 12, rng.integers(3))}
+        y = edit(hub)
+        x = edit(y)
+        if x and y and near(y, hub) and near(x, y) and not near(x, hub) and y != hub:
+            seen += 1
+            common = len((x ^ hub) & (y ^ hub))
+            assert common >= ngram_join._least_common(len(y ^ hub), len(y), size, True, 80) > 0
+            assert common >= ngram_join._least_common(len(x ^ hub), len(x), size, False, 80) > 0
+    assert seen > 500
+
+
 @pytest.mark.parametrize("end", ["", " ", " last", "\n" * 9])
 def test_sets_of_texts_longer_than_a_chunk(end):
     unbroken = "x" * (CHUNK_BYTES + 10) + end
