@@ -9,12 +9,12 @@ the letters of the whole text.
 from __future__ import annotations
 
 import math
-import re
 from collections.abc import Iterator, Sequence
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.ml.classification import LinearSVC
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,8 +25,10 @@ from audience_engine.sources.tables import read_table
 
 UNDETERMINED = "und"
 BUCKETS = 4096
-CHUNK_BYTES = 4_000_000
-LETTER = re.compile(r"[^\W\d_]")
+#: Every machine reads the few samples many times, so they do not keep the input's partitions.
+SAMPLE_PARTITIONS = 8
+CHUNK_BYTES = 500_000
+LETTER = regex.compile(r"\p{L}")
 #: ASCII characters that are no letters all count as a space.
 LETTERS_ONLY = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
 
@@ -117,7 +119,8 @@ def fit_language_model(labelled: DataFrame, id_col: str, text_col: str, lang_col
         family = F.when(F.col("lang") == lang, families.get(lang, lang)).otherwise(family)
     samples = (chosen.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
                .mapInArrow(_profile_task, "lang string, profile array<double>")
-               .select("lang", family.alias("family"), array_to_vector("profile").alias("features")).persist())
+               .select("lang", family.alias("family"), array_to_vector("profile").alias("features"))
+               .repartition(SAMPLE_PARTITIONS).persist())
     present = samples.select("family", "lang").distinct().collect()
     members: dict[str, list[str]] = {}
     for row in sorted(present):

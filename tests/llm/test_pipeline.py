@@ -6,6 +6,7 @@ import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 
@@ -37,6 +38,10 @@ def test_copies_with_repeated_or_null_ids_go(spark, tmp_path):
     text, other, third = " ".join(words[:30]), " ".join(words[30:]), " ".join(reversed(words))
     rows = [(1, text), (1, text), (None, text), (1, other), (None, third), (None, third), (None, third + " more"), (2, other + " more")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for name in ("row_key", "lang_pred", "score"):  # names that the stages use themselves
+        assert corpus_pipeline.drop_exact_copies(spark, docs.withColumn(name, F.lit(7)), "").first()[name] == 7
+        labelled = docs.withColumn("lang", F.lit("en")).withColumn(name, F.lit(7))
+        assert corpus_pipeline.keep_languages(spark, labelled, "").first()[name] == 7
     docs.write.parquet(str(tmp_path / "docs"))
     for source in (docs, spark.read.parquet(str(tmp_path / "docs"))):
         distinct = corpus_pipeline.drop_exact_copies(spark, source, str(tmp_path))

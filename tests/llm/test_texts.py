@@ -24,7 +24,7 @@ SENTENCES = {
 def test_languages_of_held_out_texts(spark):
     rng = random.Random(4)
     rows = [(i, lang, " ".join(rng.choices(SENTENCES[lang], k=12))) for i, lang in enumerate(list(SENTENCES) * 60)]
-    rows += [(1000, "en", None), (1001, None, ""), (1002, "fr", "12 — 34!"), (1003, None, rows[0][2])]
+    rows += [(1000, "en", None), (1001, None, ""), (1002, "fr", "12 — 34!"), (1003, None, rows[0][2]), (1004, "en", "½ ² Ⅷ")]
     docs = spark.createDataFrame(rows, "doc_id long, lang string, text string").selectExpr("*", "1 AS lang_pred", "2 AS score")
     found = identify_languages(docs, training=~held_out()).join(docs.select("doc_id", "lang", held_out().alias("out")), "doc_id").collect()
     assert len(found) == len(rows)
@@ -32,7 +32,7 @@ def test_languages_of_held_out_texts(spark):
     assert tested and sum(r.lang == r.lang_pred for r in tested) >= 0.95 * len(tested)
     assert all(0 <= r.score <= 1 for r in found)
     odd = {r.doc_id: r.lang_pred for r in found if r.doc_id >= 1000}
-    assert odd == {1000: "und", 1001: "und", 1002: "und", 1003: "en"}
+    assert odd == {1000: "und", 1001: "und", 1002: "und", 1003: "en", 1004: "und"}
 
 
 def test_languages_without_labels(spark):
