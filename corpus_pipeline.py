@@ -21,43 +21,48 @@ from audience_engine.session import checkpoint_root, store
 from audience_engine.sources.tables import read_table
 
 
-def _with_row_keys(docs: DataFrame) -> DataFrame:
-    """Add ``row_key``, which tells rows apart whose ``doc_id`` is repeated or null.
+def _with_row_keys(docs: DataFrame) -> tuple[DataFrame, str]:
+    """Add a column that tells rows apart whose ``doc_id`` is repeated or null, and return its name.
 
     It is the row's place in its file, the same each time the files are read, and sorts by
     ``doc_id`` first, null last.
     """
     try:
-        place = docs.select("_metadata.file_path", "_metadata.row_index").columns
+        docs.select("_metadata.row_index")
     except AnalysisException:  # not read from Parquet files
         return _with_row_keys(store(docs))
-    key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", *[F.col(f"_metadata.{c}").alias(c) for c in place])
-    return docs.withColumn("row_key", key)
+    name = "row_key"
+    while name in docs.columns:
+        name += "_"
+    file = F.xxhash64("_metadata.file_path")  # paths are long, and few enough for 64 bits
+    return docs.withColumn(name, F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", file.alias("file"), "_metadata.row_index")), name
 
 
-def _keep(docs: DataFrame, rows: DataFrame) -> DataFrame:
+def _keep(docs: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     """The documents with these row keys; only the keys are held in memory, the texts are not sorted."""
-    kept = rows.select(F.col("doc_id").alias("row_key")).hint("shuffle_hash")
-    return docs.join(kept, "row_key", "left_semi").drop("row_key")
+    kept = rows.select(F.col("doc_id").alias(key)).hint("shuffle_hash")
+    return docs.join(kept, key, "left_semi").drop(key)
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents without a letter; the others stay even if no label tells their language."""
-    carried = [c for c in docs.columns if c != "doc_id"]
-    has_language = (F.col("lang_pred") != UNDETERMINED) | F.col("text").rlike(r"\p{L}")
-    return identify_languages(docs, carried=carried).where(has_language).select(docs.columns)
+    # Numbered names cannot clash with those that the operator adds.
+    name = dict(zip(docs.columns, [f"column{i}" for i in range(len(docs.columns))]))
+    found = identify_languages(docs.toDF(*name.values()), name["doc_id"], name["text"], name["lang"], carried=list(name.values()))
+    has_language = (F.col("lang_pred") != UNDETERMINED) | F.col(name["text"]).rlike(r"\p{L}")
+    return found.where(has_language).select(*name.values()).toDF(*docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the fullest of all documents that differ in white space only."""
-    docs = _with_row_keys(docs)
-    return _keep(docs, exact_duplicates(docs, "row_key").where("kept"))
+    docs, key = _with_row_keys(docs)
+    return _keep(docs, exact_duplicates(docs, key).where("kept"), key)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group linked by similar word 5-grams."""
-    docs = _with_row_keys(docs)
-    return _keep(docs, near_duplicates(docs, "row_key").where("doc_id = component_id"))
+    docs, key = _with_row_keys(docs)
+    return _keep(docs, near_duplicates(docs, key).where("doc_id = component_id"), key)
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
