@@ -5,6 +5,9 @@ undirected graph a neighbour of a node at distance d lies at distance d-1, d or
 d+1, so the next frontier is the neighbours of the current one minus the previous
 two frontiers: no ever-growing "visited" table is joined each round, and every
 pair appears at its shortest distance only.  Each frontier is checkpointed.
+
+The adjacency is stored once before the first hop.  Spark then joins it from files, where
+it can split the neighbours of a hub over several tasks.
 """
 
 from __future__ import annotations
@@ -12,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from audience_engine.session import materialize
+from audience_engine.session import materialize, store
 
 
 def hop_distances(adjacency: DataFrame, sources: DataFrame, max_hops: int) -> DataFrame:
@@ -21,7 +24,7 @@ def hop_distances(adjacency: DataFrame, sources: DataFrame, max_hops: int) -> Da
     ``adjacency`` holds both directions of every undirected edge as ``(a, b)``;
     ``sources`` has one column ``source`` with vertex keys.
     """
-    adj = adjacency.select("a", "b").where(F.col("a") != F.col("b")).distinct()
+    adj = store(adjacency.select("a", "b").where(F.col("a") != F.col("b")).distinct())
     previous = None
     frontier = materialize(sources.select("source", F.col("source").alias("node")).distinct())
     levels = []

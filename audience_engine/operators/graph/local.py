@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from audience_engine.operators.graph.core import simple_adjacency
+from audience_engine.session import store
 
 
 def weighted_degree(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str = "weight") -> DataFrame:
@@ -26,8 +27,8 @@ def triangle_counts(edges: DataFrame, src: str = "src", dst: str = "dst") -> Dat
     vertex's out-degree by about sqrt(2m).  Each triangle is then found exactly once,
     as two out-edges of its lowest-ranked vertex closed by a third oriented edge.
     """
-    adj = simple_adjacency(edges, src, dst)
-    degree = adj.groupBy("a").agg(F.count("*").alias("deg"))
+    adj = store(simple_adjacency(edges, src, dst))
+    degree = store(adj.groupBy("a").agg(F.count("*").alias("deg")))  # so that a hub's edges can be split in the joins
     ranked = (adj.join(degree.select(F.col("a"), F.col("deg").alias("da")), "a")
               .join(degree.select(F.col("a").alias("b"), F.col("deg").alias("db")), "b"))
     oriented = ranked.where(

@@ -8,8 +8,6 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from audience_engine.session import materialize
-
 CONFUSION_COLUMNS = ["rows", "actual_positives", "predicted_positives", "tp", "fp", "tn", "fn",
                      "accuracy", "precision", "recall"]
 
@@ -73,9 +71,8 @@ def metrics_rows(scored: DataFrame, split: str, label: str = "label", probabilit
                  cutoff: float = 0.5) -> dict:
     """Confusion counts and AUC of one scored split, as a plain dict (one small row).
 
-    The split is scored once: label and probability are stored and every figure reads them.
+    Several figures read ``scored``, so it should be stored.
     """
-    scored = materialize(scored.select(label, probability))
     pred = F.when(F.col(probability) > cutoff, 1).otherwise(0)
     row = confusion_report(scored.withColumn("_pred", pred), label, "_pred").first().asDict()
     row["auc"] = roc_auc(scored, label, probability)

@@ -15,9 +15,9 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier, LogisticRegression
+from pyspark.ml.classification import GBTClassifier, LogisticRegression, MultilayerPerceptronClassifier
 from pyspark.ml.feature import (IDF, PCA, HashingTF, OneHotEncoder, RegexTokenizer, SQLTransformer,
-                                StringIndexer, VectorAssembler, Word2Vec, Word2VecModel)
+                                StandardScaler, StringIndexer, VectorAssembler, Word2Vec, Word2VecModel)
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -48,6 +48,7 @@ class ClassifierSpec:
     step_size: float = 0.1
     reg_param: float = 0.0
     elastic_net: float = 0.0
+    hidden_layers: Sequence[int] = ()
     seed: int = 7
     fill_numeric_nulls: bool = False
     extra: dict = field(default_factory=dict)
@@ -109,6 +110,13 @@ def build_pipeline(spec: ClassifierSpec) -> Pipeline:
     elif spec.model == "logistic":
         clf = LogisticRegression(featuresCol=features, labelCol="__label", regParam=spec.reg_param,
                                  elasticNetParam=spec.elastic_net)
+    elif spec.model == "mlp":
+        if not spec.pca_k or spec.post_pca_categoricals:
+            raise ValueError("a neural network needs pca_k, which sets the number of its inputs")
+        # a network learns little from inputs of very different sizes
+        stages.append(StandardScaler(inputCol=features, outputCol="scaled_features", withMean=True))
+        clf = MultilayerPerceptronClassifier(featuresCol="scaled_features", labelCol="__label", maxIter=spec.max_iter, seed=spec.seed,
+                                             layers=[spec.pca_k, *spec.hidden_layers, 2])
     else:
         raise ValueError(f"unknown model {spec.model}")
     stages.append(clf)

@@ -70,29 +70,43 @@ def bucket_top_categories(df: DataFrame, col: str, ranks: DataFrame, k: int = 30
     return joined.withColumn(col, F.coalesce(F.col("_best._spelling"), F.lit(other))).drop("_low", "_best")
 
 
-def build_id_index(keys: DataFrame, key: str, id_col: str = "id", check_int: bool = True) -> DataFrame:
-    """Dense ids 0..n-1 in ascending order of the distinct keys.
+def with_positions(df: DataFrame, order: Sequence[Column], position: str) -> tuple[DataFrame, int]:
+    """Number all rows 0..n-1 in a total order, and return how many there are.
 
-    The keys are range partitioned and sorted, each partition is counted, and a
-    partition's ids start after the counts of the partitions before it.  Only one
+    The rows are range partitioned and sorted, each partition is counted, and a
+    partition's numbers start after the counts of the partitions before it.  Only one
     count per partition reaches the driver.
     """
-    spark = keys.sparkSession
-    sorted_keys = materialize(
-        keys.select(key).where(F.col(key).isNotNull()).distinct().orderBy(key)
-        .withColumn("_pid", F.spark_partition_id())
-        .withColumn("_mono", F.monotonically_increasing_id()))
-    counts = sorted(sorted_keys.groupBy("_pid").count().collect())
+    spark = df.sparkSession
+    sorted_rows = materialize(df.orderBy(*order).withColumn("_pid", F.spark_partition_id())
+                              .withColumn("_mono", F.monotonically_increasing_id()))
+    counts = sorted(sorted_rows.groupBy("_pid").count().collect())
     offsets, running = [], 0
     for row in counts:
         offsets.append((int(row["_pid"]), running))
         running += int(row["count"])
-    if check_int and running > INT_MAX + 1:
-        raise ValueError(f"{running} distinct keys exceed the int id range")
     offset_df = spark.createDataFrame(offsets or [(0, 0)], "_pid int, _offset long")
     local_index = F.col("_mono") - F.shiftleft(F.col("_pid").cast("long"), 33)
-    ids = (sorted_keys.join(F.broadcast(offset_df), "_pid")
-           .select(key, (F.col("_offset") + local_index).alias(id_col)))
+    return (sorted_rows.join(F.broadcast(offset_df), "_pid").withColumn(position, F.col("_offset") + local_index)
+            .drop("_pid", "_mono", "_offset"), running)
+
+
+def equal_groups(df: DataFrame, order: Sequence[Column], groups: int, name: str) -> DataFrame:
+    """Cut rows in a total order into groups 1..k whose sizes differ by at most one, larger ones first."""
+    numbered, rows = with_positions(df, order, "_position")
+    size, larger = divmod(rows, groups)
+    end = larger * (size + 1)  # of the groups with one row more
+    place = F.when(F.col("_position") < end, F.floor(F.col("_position") / (size + 1))).otherwise(
+        larger + F.floor((F.col("_position") - end) / max(size, 1)))
+    return numbered.withColumn(name, (place + 1).cast("int")).drop("_position")
+
+
+def build_id_index(keys: DataFrame, key: str, id_col: str = "id", check_int: bool = True) -> DataFrame:
+    """Dense ids 0..n-1 in ascending order of the distinct keys."""
+    distinct = keys.select(key).where(F.col(key).isNotNull()).distinct()
+    ids, count = with_positions(distinct, [F.col(key)], id_col)
+    if check_int and count > INT_MAX + 1:
+        raise ValueError(f"{count} distinct keys exceed the int id range")
     return ids.withColumn(id_col, F.col(id_col).cast("int")) if check_int else ids
 
 

@@ -8,16 +8,18 @@ vocabulary.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from audience_engine.functions.columns import split_tokens
-from audience_engine.operators.models import ClassifierSpec, complete_rows, feature_importances, score_positive
+from audience_engine.operators.models import ClassifierSpec, feature_importances
 from audience_engine.operators.relational import build_id_index
 from audience_engine.operators.sampling import bernoulli_sample, downsample_negatives
 from audience_engine.plans.ctr import score_day
-from audience_engine.plans.training import load_or_train, train_evaluate
+from audience_engine.plans.training import TrainResult, load_or_train, train_evaluate
 from audience_engine.session import materialize, output_path
 from audience_engine.sources.models import shift_day
 from audience_engine.sources.sinks import overwrite_partition, write_table
@@ -105,11 +107,10 @@ def run_bernoulli_sample(spark: SparkSession, tables_dir: str, fraction: float =
     return bernoulli_sample(_features(spark, tables_dir), fraction, seed).select("hdid", "label", "dt")
 
 
-def run_churn_train(spark: SparkSession, tables_dir: str, day: str = DEFAULT_TRAIN_DAY) -> DataFrame:
+def _train(spark: SparkSession, tables_dir: str, day: str, job: str, spec: ClassifierSpec, scores_table: str) -> TrainResult:
     """Fit on four snapshots (half sample, negatives at 0.8x positives), test thirty days later.
 
-    Writes the test-day scores into that day's partition and the importances per
-    model input slot.
+    Writes the test-day scores into that day's partition.
     """
     rows = training_rows(_features(spark, tables_dir), day)
 
@@ -118,17 +119,28 @@ def run_churn_train(spark: SparkSession, tables_dir: str, day: str = DEFAULT_TRA
         kept, frac = downsample_negatives(half, "label", 0.8, NEGATIVE_SEED)
         return kept, {"sample_fraction": 0.5, "negative_fraction": frac}
 
-    result = train_evaluate(spark, tables_dir, "churn_model", day, churn_spec(),
-                            rows.where("split = 'train'"), rows.where("split = 'test'"), rebalance)
-    test_day = shift_day(day, TEST_OFFSET)
-    test_ok, _ = complete_rows(rows.where("split = 'test'"), NUMERICS)
-    overwrite_partition(score_positive(result.model, test_ok, ["hdid", "label"]),
-                        output_path(spark, tables_dir, "churn_test_scores"), {"dt": test_day})
+    result = train_evaluate(spark, tables_dir, job, day, spec, rows.where("split = 'train'"), rows.where("split = 'test'"),
+                            rebalance, keys=["hdid"])
+    scores = result.test_scores.select("hdid", "label", F.when(F.col("p1") > 0.5, 1.0).otherwise(0.0).alias("prediction"),
+                                       F.col("p1").alias("probability"))
+    overwrite_partition(scores, output_path(spark, tables_dir, scores_table), {"dt": shift_day(day, TEST_OFFSET)})
+    return result
+
+
+def run_churn_train(spark: SparkSession, tables_dir: str, day: str = DEFAULT_TRAIN_DAY) -> DataFrame:
+    """Fit and test boosted trees; also writes the importance of every input slot of the model."""
+    result = _train(spark, tables_dir, day, "churn_model", churn_spec(), "churn_test_scores")
     importances = spark.createDataFrame(feature_importances(result.model), "slot int, importance double")
     write_table(importances, output_path(spark, tables_dir, "churn_model", f"dt={day}", "importances"))
     return result.metrics
 
 
+def run_churn_mlp_train(spark: SparkSession, tables_dir: str, day: str = DEFAULT_TRAIN_DAY) -> DataFrame:
+    """Fit and test a neural network on the rows and components that the boosted trees see."""
+    spec = replace(churn_spec(), model="mlp", hidden_layers=(280, 140), max_iter=50)
+    return _train(spark, tables_dir, day, "churn_mlp_model", spec, "churn_mlp_test_scores").metrics
+
+
 def _churn_model(spark: SparkSession, tables_dir: str, day: str) -> PipelineModel:
     return load_or_train(spark, tables_dir, "churn_model", day, lambda: run_churn_train(spark, tables_dir, day))
 

@@ -23,7 +23,7 @@ from audience_engine.operators.graph.core import (edge_vertices, key_type, key_v
                                                   undirected_pairs)
 from audience_engine.operators.graph.hops import exact_hop_neighbors, hop_distances
 from audience_engine.operators.graph.propagation import label_propagation, stable_label_propagation
-from audience_engine.session import output_path
+from audience_engine.session import output_path, store
 from audience_engine.sources.sinks import overwrite_partition, write_table
 from audience_engine.sources.tables import read_table
 
@@ -74,6 +74,24 @@ def risk_group_report(groups: DataFrame, flags: DataFrame, orders: DataFrame) ->
                  F.coalesce(F.sum("paid").cast("double"), F.lit(0.0)).alias("paid")))
 
 
+def group_growth(links: DataFrame, earlier_day: str, later_day: str, kinds=RISK_KINDS) -> DataFrame:
+    """How the groups of linked accounts changed between two days.
+
+    The later groups are found from the earlier ones and the links seen since, so links
+    from before are not searched again.  Groups are matched by their vertices.
+
+    Returns per later group ``(group_id, accounts, new_accounts, earlier_groups)``.
+    """
+    earlier = store(connected_components(identifier_graph(links.where(F.col("dt") <= earlier_day), kinds)))
+    since = identifier_graph(links.where((F.col("dt") > earlier_day) & (F.col("dt") <= later_day)), kinds)
+    later = connected_components(earlier.select(F.col("vertex").alias("src"), F.col("component").alias("dst")).union(since.select("src", "dst")))
+    shared = (later.join(earlier.withColumnRenamed("component", "earlier"), "vertex", "left").groupBy("component", "earlier")
+              .agg(F.count_if(key_type("vertex") == "uid").alias("accounts")))
+    return shared.groupBy(F.col("component").alias("group_id")).agg(
+        F.sum("accounts").alias("accounts"), F.coalesce(F.sum(F.when(F.col("earlier").isNull(), F.col("accounts"))), F.lit(0)).alias("new_accounts"),
+        F.count("earlier").alias("earlier_groups"))
+
+
 def related_lists(pairs: DataFrame) -> DataFrame:
     """Per source account, its related accounts sorted in code-point order and comma-joined."""
     return pairs.groupBy("source").agg(F.array_join(F.sort_array(F.collect_set("target")), ",").alias("related"))
@@ -149,6 +167,12 @@ def run_risk_group_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return risk_group_report(groups, read_table(spark, tables_dir, "audit_flags"), read_table(spark, tables_dir, "pay_orders"))
 
 
+def run_risk_group_growth(spark: SparkSession, tables_dir: str, earlier_day: str = "2024-02-29",
+                          later_day: str = DEFAULT_RUN_DAY) -> DataFrame:
+    """Which groups of linked accounts appeared, grew or merged between two days."""
+    return group_growth(read_table(spark, tables_dir, "id_links"), earlier_day, later_day)
+
+
 def run_risk_related_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return related_accounts(identifier_graph(_links(spark, tables_dir), RISK_KINDS))
 
@@ -216,6 +240,13 @@ FROM members m LEFT JOIN pay_orders o ON o.status = 'paid' AND regexp_replace(o.
 GROUP BY group_id
 """
 
+RISK_GROUP_GROWTH_SQL = "WITH earlier AS (" + RISK_GROUPS_SQL.replace("id_links", "(FROM id_links WHERE dt <= '2024-02-29')") + """
+), later AS (""" + RISK_GROUPS_SQL.replace("id_links", "(FROM id_links WHERE dt <= '2024-04-29')") + """)
+SELECT l.group_id, count_if(l.type = 'uid') AS accounts, count_if(l.type = 'uid' AND e.vertex IS NULL) AS new_accounts,
+       count(DISTINCT e.group_id) AS earlier_groups
+FROM later l LEFT JOIN earlier e ON e.vertex = l.vertex AND e.type = l.type GROUP BY l.group_id
+"""
+
 _WALK_SQL = """,
 walk(source, node, dist) AS (
   SELECT DISTINCT a, a, 0 FROM adj {source_filter}

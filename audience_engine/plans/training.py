@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from audience_engine.operators.metrics import METRICS_SCHEMA, metrics_rows
 from audience_engine.operators.models import ClassifierSpec, build_pipeline, complete_rows
-from audience_engine.session import output_path
+from audience_engine.session import output_path, store
 from audience_engine.sources.models import ModelStore
 from audience_engine.sources.sinks import write_report, write_table
 
@@ -32,14 +32,17 @@ class TrainResult:
     model: PipelineModel
     metrics: DataFrame
     report: dict
+    test_scores: DataFrame
 
 
 def train_evaluate(spark: SparkSession, tables_dir: str, job: str, dt: str, spec: ClassifierSpec,
                    train_rows: DataFrame, test_rows: DataFrame,
                    rebalance: Callable[[DataFrame], tuple[DataFrame, dict]] | None = None,
-                   metric_label: str | None = None) -> TrainResult:
+                   metric_label: str | None = None, keys: Sequence[str] = ()) -> TrainResult:
     """Drop rows with null numerics, rebalance, fit, save the model under ``dt``, and
-    write train and test metrics plus a report of the dropped and kept rows."""
+    write train and test metrics plus a report of the dropped and kept rows.
+
+    Every row is scored once; the test scores are returned with their ``keys``."""
     label = metric_label or spec.label
     train_ok, train_bad = complete_rows(train_rows, spec.numerics)
     test_ok, test_bad = complete_rows(test_rows, spec.numerics)
@@ -54,23 +57,23 @@ def train_evaluate(spark: SparkSession, tables_dir: str, job: str, dt: str, spec
     if report["fit_rows"] < 2:
         raise ValueError(f"{job}: {report['fit_rows']} training rows for {dt}; at least 2 are needed to fit")
     model = build_pipeline(spec).fit(fit_rows)
-    store = model_store(spark, tables_dir)
-    store.save(model, job, dt)
-    rows = [metrics_rows(with_p1(model, fit_rows), "train", label),
-            metrics_rows(with_p1(model, test_ok), "test", label)]
+    model_store(spark, tables_dir).save(model, job, dt)
+    test_scores = store(with_p1(model, test_ok).select(*keys, label, "p1"))
+    rows = [metrics_rows(store(with_p1(model, fit_rows).select(label, "p1")), "train", label),
+            metrics_rows(test_scores, "test", label)]
     fit_rows.unpersist()
     cols = [c.split()[0] for c in METRICS_SCHEMA.split(", ")]
     metrics = spark.createDataFrame([tuple(r.get(c) for c in cols) for r in rows], METRICS_SCHEMA)
     base = output_path(spark, tables_dir, job, f"dt={dt}")
     write_table(metrics, f"{base}/metrics")
     write_report(spark, f"{base}/report", report)
-    return TrainResult(model, spark.read.parquet(f"{base}/metrics"), report)
+    return TrainResult(model, spark.read.parquet(f"{base}/metrics"), report, test_scores)
 
 
 def load_or_train(spark: SparkSession, tables_dir: str, job: str, dt: str,
                   train: Callable[[], object]) -> PipelineModel:
     """The saved model of ``dt``; trains it first when that day has none."""
-    store = model_store(spark, tables_dir)
-    if not store.exists(job, dt):
+    models = model_store(spark, tables_dir)
+    if not models.exists(job, dt):
         train()
-    return store.load(PipelineModel, job, dt)
+    return models.load(PipelineModel, job, dt)

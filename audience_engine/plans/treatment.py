@@ -9,12 +9,14 @@ and read the uplift.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from audience_engine.operators.models import ClassifierSpec, TokenListFeature, complete_rows
-from audience_engine.operators.relational import best_row_per_key
+from audience_engine.operators.relational import best_row_per_key, equal_groups
 from audience_engine.operators.sampling import stratified_sample
 from audience_engine.plans.training import load_or_train, train_evaluate, with_p1
 from audience_engine.session import materialize, output_path
@@ -62,6 +64,38 @@ def inactive_once(features: DataFrame, start: str, end: str, days: int = 3) -> D
                                                  F.xxhash64(*candidates.columns)])
 
 
+def scored_both_ways(model: PipelineModel, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Every row twice, with the treatment flag forced to 1 and to 0: ``(_row, *keep, is_exposure_v2, p1)``.
+
+    Rows are numbered once and scored by one transform, so repeated rows stay apart.
+    """
+    numbered = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
+    doubled = numbered.withColumn("is_exposure_v2", F.explode(F.array(F.lit(1), F.lit(0))))
+    return materialize(with_p1(model, doubled).select("_row", *keep, "is_exposure_v2", "p1"))
+
+
+def uplifts(scored: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """The two probabilities of each row and their difference: ``(*keep, p_treated, p_control, uplift)``."""
+    of_flag = lambda flag: F.max(F.when(F.col("is_exposure_v2") == flag, F.col("p1")))
+    paired = scored.groupBy("_row", *keep).agg(of_flag(1).alias("p_treated"), of_flag(0).alias("p_control"))
+    return paired.select(*keep, "p_treated", "p_control", (F.col("p_treated") - F.col("p_control")).alias("uplift"))
+
+
+def uplift_report(rows: DataFrame, groups: int = 10) -> DataFrame:
+    """Compare predicted with observed uplift in equal groups of devices, the largest prediction first.
+
+    ``rows`` is ``(hdid, treated, label, uplift)`` with flags 0 and 1.
+    """
+    ranked = equal_groups(rows, [F.desc("uplift"), F.asc("hdid")], groups, "decile")
+    rate = lambda flag: F.avg(F.when(F.col("treated") == flag, F.col("label")))
+    # decimals add up exactly, so that equal predictions have equal means
+    mean = F.avg(F.col("uplift").cast("decimal(20,18)")).cast("double")
+    report = ranked.groupBy("decile").agg(
+        F.count("*").alias("devices"), F.count_if(F.col("treated") == 1).alias("treated"), F.count_if(F.col("treated") == 0).alias("control"),
+        mean.alias("mean_uplift"), rate(1).alias("treated_rate"), rate(0).alias("control_rate"))
+    return report.withColumn("observed_uplift", F.col("treated_rate") - F.col("control_rate"))
+
+
 # ---------------------------------------------------------------- jobs over an input folder
 
 def _features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -94,31 +128,36 @@ def run_treatment_train(spark: SparkSession, tables_dir: str, start: str = DEFAU
                           rebalance).metrics
 
 
+def _treatment_model(spark: SparkSession, tables_dir: str, day: str) -> PipelineModel:
+    return load_or_train(spark, tables_dir, "treatment_model", day, lambda: run_treatment_train(spark, tables_dir, test_day=day))
+
+
 def run_treatment_score(spark: SparkSession, tables_dir: str, day: str = DEFAULT_TEST_DAY,
                         model_day: str = DEFAULT_TEST_DAY) -> DataFrame:
-    """Score every device of the day with the flag forced to 1 and to 0 in one pass.
-
-    Each input row is numbered once, doubled with the two flag values, scored by one
-    transform, and the two probabilities are paired again by the row number.
-    """
-    model: PipelineModel = load_or_train(spark, tables_dir, "treatment_model", model_day,
-                                         lambda: run_treatment_train(spark, tables_dir, test_day=model_day))
+    """Score every device of the day with the flag forced to 1 and to 0, and store the scores of each flag."""
+    model = _treatment_model(spark, tables_dir, model_day)
     rows = prepared(_features(spark, tables_dir).where(F.col("dt") == day))
     ok, bad = complete_rows(rows, NUMERICS)
-    numbered = materialize(ok.withColumn("_row", F.monotonically_increasing_id()))
-    doubled = numbered.withColumn("is_exposure_v2", F.explode(F.array(F.lit(1), F.lit(0))))
-    scored = materialize(with_p1(model, doubled).select("_row", "hdid", "is_exposure_v2", "p1"))
+    scored = scored_both_ways(model, ok, ["hdid"])
     base = output_path(spark, tables_dir, "treatment_scores")
     for flag in (1, 0):
         overwrite_partition(scored.where(F.col("is_exposure_v2") == flag).select("hdid", F.col("p1").alias("probability")),
                             base, {"dt": day, "flag": str(flag)})
     write_report(spark, output_path(spark, tables_dir, "treatment_scores_reports", f"dt={day}"),
                  {"rows_skipped_null_numeric": bad.count()})
-    paired = scored.groupBy("_row", "hdid").agg(
-        F.max(F.when(F.col("is_exposure_v2") == 1, F.col("p1"))).alias("p_treated"),
-        F.max(F.when(F.col("is_exposure_v2") == 0, F.col("p1"))).alias("p_control"))
-    return paired.select("hdid", "p_treated", "p_control", (F.col("p_treated") - F.col("p_control")).alias("uplift"),
-                         F.lit(day).alias("dt"))
+    return uplifts(scored, ["hdid"]).withColumn("dt", F.lit(day))
+
+
+def run_treatment_uplift_report(spark: SparkSession, tables_dir: str, first_day: str = "2024-04-23", last_day: str = DEFAULT_TEST_DAY,
+                                model_day: str = DEFAULT_TEST_DAY) -> DataFrame:
+    """Do devices with a high predicted uplift respond more to treatment on days after the model's own?"""
+    model = _treatment_model(spark, tables_dir, model_day)
+    rows = inactive_once(_features(spark, tables_dir), first_day, last_day).where("label IS NOT NULL AND is_exposure_v2 IN (0, 1)")
+    ok, bad = complete_rows(rows.withColumn("treated", F.col("is_exposure_v2")), NUMERICS)
+    write_report(spark, output_path(spark, tables_dir, "treatment_uplift_reports", f"dt={last_day}"),
+                 {"rows_skipped_null_numeric": bad.count()})
+    keep = ["hdid", "treated", "label"]
+    return uplift_report(uplifts(scored_both_ways(model, ok, keep), keep))
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

@@ -15,7 +15,7 @@ from audience_engine.operators.graph.core import undirected_pairs
 from audience_engine.operators.graph.hops import exact_hop_neighbors, hop_distances
 from audience_engine.operators.graph.local import triangle_counts, weighted_degree
 from audience_engine.operators.graph.louvain import louvain
-from audience_engine.operators.graph.propagation import propagation_rounds, stable_label_propagation
+from audience_engine.operators.graph.propagation import propagation_rounds, spread_hubs, stable_label_propagation, weighted_adjacency
 from audience_engine.plans.account_graph import contract_partition, partition_modularity
 from audience_engine.sources.edges import parse_edge_lines
 
@@ -67,6 +67,16 @@ def test_label_propagation_case_d(spark):
     assert stable == {1: 5, 2: 5, 3: 5, 4: 5, 5: 8, 6: 8, 7: 8, 8: 8}
 
 
+def test_label_propagation_splits_a_hub(spark):
+    e = edges(spark, [(1000, i % 90) for i in range(300)] + [(i, i + 1) for i in range(89)] + [(i, i + 2) for i in range(0, 80, 3)])
+    whole, split = (sorted(map(tuple, propagation_rounds(e, 4, 1, edges_per_part=size).collect())) for size in (10**9, 10))
+    assert whole == split
+    adj, hubs = spread_hubs(weighted_adjacency(e), 10)
+    assert [tuple(r) for r in hubs.collect()] == [(1000, 9)]
+    parts = [r["count"] for r in adj.where("a = 1000").groupBy("part").count().collect()]
+    assert sum(parts) == 90 and max(parts) < 30
+
+
 def test_modularity_and_contraction_case_e(spark):
     e = edges(spark, CASE_E)
     two = spark.createDataFrame([(v, 0 if v <= 3 else 1) for v in range(1, 7)], "vertex long, community long")
