@@ -16,20 +16,22 @@ when no vertex can gain by a move.  Its
 communities are then contracted into vertices and the next level starts, as long as
 modularity still rises by more than ``min_gain``.
 
-Every cycle is a few joins and partially aggregated group-bys over the edge table,
-and the vertex state is checkpointed each cycle.
+Every cycle is a few joins and partially aggregated group-bys.  The edges of a level are
+partitioned once, and the vertex state is checkpointed each cycle.  The graph of every level
+can be stored as the level ends, so that an interrupted run goes on from there.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from audience_engine.operators.graph.core import undirected_weights
+from audience_engine.operators.graph.votes import NeighborVotes
 from audience_engine.session import materialize
+from audience_engine.sources.sinks import overwrite_partition, path_exists
 
 _D = "decimal(38,0)"
 
@@ -86,10 +88,10 @@ def modularity_frame(adj: DataFrame, state: DataFrame) -> DataFrame:
                    F.coalesce(F.sum(F.greatest(term, F.lit(0.0))), F.lit(0.0)).alias("clamped"))
 
 
-def _cycle(adj: DataFrame, state: DataFrame, total: int, turn: int, apart: bool) -> DataFrame:
+def _cycle(votes: NeighborVotes, state: DataFrame, total: int, turn: int, apart: bool) -> DataFrame:
     """The state after one cycle, with ``wants`` (could gain before it) and ``moved``."""
     tot = state.groupBy(F.col("community").alias("c")).agg(F.sum("k").alias("tot"))
-    weights = _community_weights(adj, state)
+    weights = votes(state.select("vertex", F.col("community").alias("label"))).withColumnRenamed("label", "c")
     me = state.select("vertex", F.col("community").alias("own"), "k", "internal")
     own_rows = me.select("vertex", F.col("own").alias("c"), F.lit(0).cast("bigint").alias("w"))
     cand = (weights.unionByName(own_rows).groupBy("vertex", "c").agg(F.sum("w").alias("w"))
@@ -142,11 +144,13 @@ def local_moves(adj: DataFrame, state: DataFrame, min_progress: int = 1, progres
     if total == 0:
         return LevelResult(state, 0, 0)
     previous_moves, pass_moves, stalls, all_moves, apart = None, 0, 0, 0, False
+    votes = NeighborVotes(adj)
     for cycle in range(max_cycles):
-        after = materialize(_cycle(adj, state, total, cycle, apart))
+        after = materialize(_cycle(votes, state, total, cycle, apart))
         wants, moved = after.agg(F.count_if("wants"), F.count_if("moved")).first()
         state = after.drop("wants", "moved")
         if not wants:
+            votes.close()
             return LevelResult(state, cycle // 2 + 1, all_moves)
         all_moves += moved
         pass_moves += moved
@@ -178,38 +182,66 @@ def contract(adj: DataFrame, state: DataFrame) -> tuple[DataFrame, DataFrame]:
     return materialize(between), materialize(new_state)
 
 
+STATS = "passes int, moves long, modularity double, clamped_modularity double"
+
+
+def _save_level(folder: str, level: int, adj: DataFrame, state: DataFrame, stats: DataFrame) -> None:
+    for name, table in (("edges", adj.where("a < b")), ("vertices", state), ("stats", stats)):  # the last marks a complete level
+        overwrite_partition(table, f"{folder}/{name}", {"level": str(level)})
+
+
+def _stored_level(edges: DataFrame, folder: str, level: int) -> tuple[DataFrame, DataFrame, tuple] | None:
+    spark = edges.sparkSession
+    if not path_exists(spark, f"{folder}/stats/level={level}/_SUCCESS"):
+        return None
+    half, state, stats = (spark.read.parquet(f"{folder}/{name}/level={level}") for name in ("edges", "vertices", "stats"))
+    return half.union(half.select("b", "a", "w")), state, tuple(stats.first())
+
+
 def louvain(edges: DataFrame, min_gain: float = 0.001, min_progress: int = 1, progress_counter: int = 2,
-            max_levels: int = 32, first_level_only: bool = False) -> tuple[DataFrame, DataFrame]:
+            max_levels: int = 32, first_level_only: bool = False, folder: str | None = None,
+            resume: bool = False) -> tuple[DataFrame, DataFrame]:
     """Multi-level Louvain.
 
+    With a ``folder``, each level is stored there as it ends: its ``edges`` ``(a, b, w)``
+    with a < b and its ``vertices`` with their communities, both by level.  To ``resume`` a
+    run over the same edges takes the levels found there as they are and goes on after them.
+
     Returns ``(assignments, levels)``: ``assignments`` is ``(level, vertex, community)``
     for every original vertex and level, ``levels`` is
     ``(level, passes, moves, modularity, clamped_modularity)``.
     """
     spark = edges.sparkSession
-    adj = materialize(_adjacency(edges)).persist(StorageLevel.MEMORY_AND_DISK)
+    adj = materialize(_adjacency(edges))
     state = materialize(initial_state(edges))
     membership = state.select(F.col("vertex").alias("original"), F.col("vertex").alias("node"))
     _, previous_q = modularity(adj, state)
     assignments, stats = [], []
     for level in range(1, max_levels + 1):
-        result = local_moves(adj, state, min_progress, progress_counter)
-        standard, clamped = modularity(adj, result.state)
-        node_comm = result.state.select(F.col("vertex").alias("node"), "community")
+        stored = _stored_level(edges, folder, level) if folder and resume else None
+        if stored:
+            adj, state, (passes, moves, standard, clamped) = stored
+        else:
+            resume = False  # levels stored after a missing one belong to another run
+            result = local_moves(adj, state, min_progress, progress_counter)
+            state, passes, moves = result.state, result.passes, result.moves
+            standard, clamped = modularity(adj, state)
+            if folder:
+                _save_level(folder, level, adj, state, spark.createDataFrame([(passes, moves, standard, clamped)], STATS))
+        node_comm = state.select(F.col("vertex").alias("node"), "community")
         membership = materialize(membership.join(node_comm, "node").select(
             "original", F.col("community").alias("node")))
         assignments.append(membership.select(F.lit(level).alias("level"), F.col("original").alias("vertex"),
                                              F.col("node").alias("community")))
-        stats.append((level, result.passes, result.moves, standard, clamped))
-        if first_level_only or result.moves == 0 or clamped - previous_q <= min_gain:
+        stats.append((level, passes, moves, standard, clamped))
+        if first_level_only or moves == 0 or clamped - previous_q <= min_gain:
             break
         previous_q = clamped
-        adj, state = contract(adj, result.state)
+        adj, state = contract(adj, state)
     else:
         raise RuntimeError(f"modularity still rose after {max_levels} levels")
     out = assignments[0]
     for a in assignments[1:]:
         out = out.unionByName(a)
-    levels = spark.createDataFrame(stats, "level int, passes int, moves long, modularity double, "
-                                          "clamped_modularity double")
+    levels = spark.createDataFrame(stats, f"level int, {STATS}")
     return out, levels

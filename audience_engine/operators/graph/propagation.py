@@ -6,22 +6,18 @@ no vote; ties go to the largest label); an isolated vertex keeps its label.
 
 Each round is one join of the static adjacency with the label state and two
 aggregations with map-side partial sums, so a hub vertex receives at most one
-partial row per (task, label) rather than one row per neighbour.  The adjacency is
-partitioned once and persisted, so a round moves labels only.  A hub's edges are dealt to
-several partitions, and its label is sent to each of them.
+partial row per (task, label) rather than one row per neighbour.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from audience_engine.operators.graph.core import undirected_pairs
+from audience_engine.operators.graph.votes import EDGES_PER_PART, NeighborVotes
 from audience_engine.session import materialize, store
 
-EDGES_PER_PART = 200_000
-
 
 def weighted_adjacency(edges: DataFrame, src: str = "src", dst: str = "dst",
                        weight: str = "weight") -> DataFrame:
@@ -30,19 +26,8 @@ def weighted_adjacency(edges: DataFrame, src: str = "src", dst: str = "dst",
     return pairs.groupBy("a", "b").agg(F.sum("w").alias("w"))
 
 
-def spread_hubs(adj: DataFrame, edges_per_part: int = EDGES_PER_PART) -> tuple[DataFrame, DataFrame]:
-    """Number the ``part`` that each edge of a vertex belongs to, and list vertices with more than one as ``(a, parts)``."""
-    hubs = store(adj.groupBy("a").agg(F.ceil(F.count("*") / edges_per_part).cast("int").alias("parts")).where("parts > 1"))
-    part = F.coalesce(F.pmod(F.xxhash64("b"), F.col("parts")), F.lit(0)).cast("int")
-    return adj.join(hubs, "a", "left").withColumn("part", part).drop("parts"), hubs
-
-
-def _round(adj: DataFrame, hubs: DataFrame, labels: DataFrame, isolated: DataFrame) -> DataFrame:
-    parts = F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1)
-    sent = labels.join(hubs, labels["vertex"] == hubs["a"], "left").select(F.col("vertex").alias("a"), "label", F.explode(parts).alias("part"))
-    votes = (adj.join(sent, ["a", "part"])
-             .groupBy(F.col("b").alias("vertex"), "label").agg(F.sum("w").alias("w")))
-    best = votes.groupBy("vertex").agg(F.max(F.struct("w", "label")).alias("top"))
+def _round(votes: NeighborVotes, labels: DataFrame, isolated: DataFrame) -> DataFrame:
+    best = votes(labels).groupBy("vertex").agg(F.max(F.struct("w", "label")).alias("top"))
     return best.select("vertex", F.col("top.label").alias("label")).unionByName(isolated)
 
 
@@ -53,9 +38,8 @@ def propagation_rounds(edges: DataFrame, rounds: int, keep_from: int | None = No
     Returns ``(round, vertex, label)``; round 0 is the initial labelling by key.
     """
     keep_from = rounds if keep_from is None else keep_from
-    adj, hubs = spread_hubs(store(weighted_adjacency(edges, src, dst, weight)), edges_per_part)
-    n_parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    adj = adj.repartition(n_parts, "a", "part").persist(StorageLevel.MEMORY_AND_DISK)
+    adj = store(weighted_adjacency(edges, src, dst, weight))
+    votes = NeighborVotes(adj, edges_per_part)
     vertices = (edges.select(F.col(src).alias("vertex")).union(edges.select(F.col(dst).alias("vertex")))
                 .distinct())
     isolated = materialize(vertices.join(adj.select(F.col("a").alias("vertex")).distinct(), "vertex", "left_anti")
@@ -63,10 +47,10 @@ def propagation_rounds(edges: DataFrame, rounds: int, keep_from: int | None = No
     labels = materialize(vertices.select("vertex", F.col("vertex").alias("label")))
     kept = [labels.select(F.lit(0).alias("round"), "vertex", "label")] if keep_from <= 0 else []
     for r in range(1, rounds + 1):
-        labels = materialize(_round(adj, hubs, labels, isolated))
+        labels = materialize(_round(votes, labels, isolated))
         if r >= keep_from:
             kept.append(labels.select(F.lit(r).alias("round"), "vertex", "label"))
-    adj.unpersist()
+    votes.close()
     out = kept[0]
     for part in kept[1:]:
         out = out.unionByName(part)

@@ -175,6 +175,24 @@ def run_louvain_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
     return result.select("level", "vertex", "community", "modularity")
 
 
+def run_louvain_level_graphs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The graph that each Louvain level works on: ``(level, kind, a, b, weight)``, the first level being 0.
+
+    A vertex has its community as ``b`` and the weight inside it, from earlier levels, as
+    weight.  Self-loops of the account list are edges of level 0.
+    """
+    folder = output_path(spark, tables_dir, "louvain_graphs")
+    _, levels = louvain(_edges(spark, tables_dir), folder=folder)
+    last = levels.agg(F.max("level")).first()[0]  # an earlier run may have left more
+    edges, vertices = (spark.read.parquet(f"{folder}/{name}").where(F.col("level") <= last).withColumn("level", F.col("level") - 1)
+                       for name in ("edges", "vertices"))
+    row = lambda kind, a, b, weight: [F.col("level").cast("int").alias("level"), F.lit(kind).alias("kind"), F.col(a).alias("a"), F.col(b).alias("b"),
+                                      weight.cast("bigint").alias("weight")]
+    inside = F.when(F.col("level") == 0, 0).otherwise(F.col("internal"))
+    loops = vertices.where("level = 0 AND internal <> 0").select(row("edge", "vertex", "vertex", F.col("internal") / 2))
+    return vertices.select(row("vertex", "vertex", "community", inside)).union(edges.select(row("edge", "a", "b", F.col("w")))).union(loops)
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 _PARSED_SQL = """

@@ -15,7 +15,8 @@ from audience_engine.operators.graph.core import undirected_pairs
 from audience_engine.operators.graph.hops import exact_hop_neighbors, hop_distances
 from audience_engine.operators.graph.local import triangle_counts, weighted_degree
 from audience_engine.operators.graph.louvain import louvain
-from audience_engine.operators.graph.propagation import propagation_rounds, spread_hubs, stable_label_propagation, weighted_adjacency
+from audience_engine.operators.graph.propagation import propagation_rounds, stable_label_propagation, weighted_adjacency
+from audience_engine.operators.graph.votes import NeighborVotes
 from audience_engine.plans.account_graph import contract_partition, partition_modularity
 from audience_engine.sources.edges import parse_edge_lines
 
@@ -71,9 +72,10 @@ def test_label_propagation_splits_a_hub(spark):
     e = edges(spark, [(1000, i % 90) for i in range(300)] + [(i, i + 1) for i in range(89)] + [(i, i + 2) for i in range(0, 80, 3)])
     whole, split = (sorted(map(tuple, propagation_rounds(e, 4, 1, edges_per_part=size).collect())) for size in (10**9, 10))
     assert whole == split
-    adj, hubs = spread_hubs(weighted_adjacency(e), 10)
-    assert [tuple(r) for r in hubs.collect()] == [(1000, 9)]
-    parts = [r["count"] for r in adj.where("a = 1000").groupBy("part").count().collect()]
+    votes = NeighborVotes(weighted_adjacency(e), 10)
+    assert [tuple(r) for r in votes.hubs.collect()] == [(1000, 9)]
+    parts = [r["count"] for r in votes.edges.where("a = 1000").groupBy("part").count().collect()]
+    votes.close()
     assert sum(parts) == 90 and max(parts) < 30
 
 
@@ -106,6 +108,17 @@ def test_louvain_recovers_planted_cliques(spark):
     assert levels.agg(F.max("modularity")).first()[0] > 0.5
 
 
+def test_louvain_goes_on_from_a_stored_level(spark, tmp_path):
+    rng = random.Random(3)
+    pairs = [(10 * c + rng.randrange(10), 10 * c + rng.randrange(10)) for c in range(30) for _ in range(40)]
+    pairs += [(10 * c + rng.randrange(10), 10 * (c + 1) % 300 + rng.randrange(10)) for c in range(30) for _ in range(3 if c % 3 else 1)]
+    run = lambda **options: [sorted(tuple(round(x, 9) for x in row) for row in table.collect()) for table in louvain(edges(spark, pairs), **options)]
+    whole = run(folder=str(tmp_path / "all"))
+    assert len(whole[1]) > 1
+    run(folder=str(tmp_path / "part"), first_level_only=True)
+    assert run(folder=str(tmp_path / "part"), resume=True) == whole
+
+
 def test_no_vertex_can_gain_after_a_louvain_level(spark):
     rng = random.Random(8)
     weights = {}
