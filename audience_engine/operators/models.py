@@ -3,7 +3,9 @@ as one MLlib ``PipelineModel`` that scores any table with the same columns.
 
 Categorical columns are indexed by falling frequency (ties alphabetical) and one-hot
 coded.  A null category is a category of its own and values first seen at scoring
-time go to a reserved slot, so scoring never fails on new values.  Rows with a null
+time go to a reserved slot, so scoring never fails on new values.  A spec may keep only the
+categoricals that depend most on the label by a chi-square test, or take its features from a
+formula such as ``label ~ a + b``.  Rows with a null
 numeric feature are dropped before fitting and skipped when scoring, and the jobs
 report how many; a spec may instead fill null numerics with 0 inside the model.
 """
@@ -16,8 +18,8 @@ from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, MultilayerPerceptronClassifier
-from pyspark.ml.feature import (IDF, PCA, HashingTF, OneHotEncoder, RegexTokenizer, SQLTransformer,
-                                StandardScaler, StringIndexer, VectorAssembler, Word2Vec, Word2VecModel)
+from pyspark.ml.feature import (IDF, PCA, HashingTF, OneHotEncoder, RegexTokenizer, RFormula, SQLTransformer,
+                                StandardScaler, StringIndexer, UnivariateFeatureSelector, VectorAssembler, Word2Vec, Word2VecModel)
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,6 +39,9 @@ class TokenListFeature:
 class ClassifierSpec:
     label: str
     categoricals: Sequence[str] = ()
+    #: Of the categoricals, only this many are kept, as indexes.
+    best_categoricals: int | None = None
+    formula: str | None = None
     numerics: Sequence[str] = ()
     token_lists: Sequence[TokenListFeature] = ()
     vectors: Sequence[str] = ()
@@ -73,8 +78,21 @@ def _encoders(cols: Sequence[str], tag: str) -> tuple[list, list[str]]:
     return stages, [f"{c}__{tag}vec" for c in cols]
 
 
+def _best_categoricals(spec: ClassifierSpec) -> tuple[list, list[str]]:
+    """Index the categoricals and keep those with the smallest p-values against the label."""
+    indexer = _encoders(spec.categoricals, "")[0][:2]
+    selector = UnivariateFeatureSelector(featuresCol="all_categories", outputCol="best_categories", labelCol="__category_label",
+                                         selectionMode="numTopFeatures")
+    selector.setFeatureType("categorical").setLabelType("categorical").setSelectionThreshold(spec.best_categoricals)
+    return [*indexer, VectorAssembler(inputCols=indexer[1].getOutputCols(), outputCol="all_categories"),
+            SQLTransformer(statement=f"SELECT *, CAST(`{spec.label}` AS DOUBLE) AS `__category_label` FROM __THIS__"), selector], ["best_categories"]
+
+
 def build_pipeline(spec: ClassifierSpec) -> Pipeline:
-    stages, inputs = _encoders(spec.categoricals, "")
+    stages, inputs = _best_categoricals(spec) if spec.best_categoricals else _encoders(spec.categoricals, "")
+    if spec.formula:
+        stages.append(RFormula(formula=spec.formula, featuresCol="formula_features", labelCol="formula_label", handleInvalid="keep"))
+        inputs.append("formula_features")
     numerics = list(spec.numerics)
     if spec.fill_numeric_nulls and numerics:
         # a null numeric becomes 0 inside the model, so every row can be encoded
