@@ -12,8 +12,9 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from audience_engine.operators.metrics import roc_auc
 from audience_engine.operators.models import ClassifierSpec, build_pipeline, complete_rows, score_positive
@@ -52,6 +53,30 @@ def snapshot_days(day: str, offsets) -> list[str]:
     return [shift_day(day, o) for o in offsets]
 
 
+def click_rates(features: DataFrame) -> DataFrame:
+    """Shows, clicks and Wilson click rates of every document on the days before each of its days.
+
+    A labelled row is a show and label 1 a click.  The day itself is left out, so no row sees
+    its own label.  Rows are added up by day first, so a hot document is a few rows long.
+    """
+    days = features.groupBy("doc_id", "dt").agg(F.count("label").alias("shows"), F.count_if(F.col("label") == 1).alias("clicks"))
+    days = days.withColumn("day", F.unix_date(F.to_date("dt")))
+
+    def before(column: str, n: int) -> Column:
+        trailing = Window.partitionBy("doc_id").orderBy("day").rangeBetween(-n, -1)
+        return F.coalesce(F.sum(column).over(trailing), F.lit(0))
+
+    def wilson(n: int, z: float = 1.96) -> Column:
+        shows, clicks = F.col(f"show_{n}"), F.col(f"click_{n}")
+        p = clicks / shows
+        bound = (p + z * z / (2 * shows) - z * F.sqrt(p * (1 - p) / shows + z * z / (4 * shows * shows))) / (1 + z * z / shows)
+        return F.when(shows == 0, None).when(clicks == 0, 0.0).otherwise(bound)
+
+    counts = days.select("doc_id", "dt", *[before("shows", n).alias(f"show_{n}") for n in (1, 3, 7, 14, 30, 90)],
+                         *[before("clicks", n).alias(f"click_{n}") for n in (1, 3, 7, 14, 30, 90)])
+    return counts.select("*", *[wilson(n).alias(f"wilson_ctr_{n}") for n in (1, 3, 7, 14, 30)])
+
+
 def training_rows(features: DataFrame, day: str) -> DataFrame:
     """Rows of the five weekly training snapshots and the test day, with titles and labels."""
     train_days, test_day = snapshot_days(day, TRAIN_OFFSETS), shift_day(day, TEST_OFFSET)
@@ -94,6 +119,15 @@ def run_label_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return label_balance(_features(spark, tables_dir).select("dt", "label"))
 
 
+def run_document_click_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the click rates of all documents, partitioned by day."""
+    rates = click_rates(_features(spark, tables_dir).select("doc_id", "dt", "label"))
+    path = output_path(spark, tables_dir, "document_click_rates")
+    write_table(rates, path, partition_by=["dt"])
+    stored = read_partitioned(spark, path, StructType([f for f in rates.schema if f.name != "dt"]), ["dt"])
+    return stored.select(rates.columns)
+
+
 def run_category_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     return category_index(_features(spark, tables_dir).select(*CATEGORICALS))
 
@@ -215,6 +249,20 @@ SELECT dt, count(*) AS rows, count(*) FILTER (WHERE label = 1) AS positives,
 FROM push_features GROUP BY dt
 """
 
+DOCUMENT_CLICK_RATES_SQL = """
+WITH d AS (SELECT doc_id, dt, CAST(dt AS DATE) AS day, count(label) AS shows, count_if(label = 1) AS clicks FROM push_features GROUP BY ALL),
+c AS (SELECT doc_id, dt""" + "".join(f""",
+       coalesce(sum({name}s) OVER (PARTITION BY doc_id ORDER BY day RANGE BETWEEN INTERVAL {n} DAY PRECEDING AND INTERVAL 1 DAY PRECEDING), 0) AS {name}_{n}"""
+    for name in ("show", "click") for n in (1, 3, 7, 14, 30, 90)) + """
+FROM d)
+SELECT *""" + "".join(f""",
+       CASE WHEN show_{n} = 0 THEN NULL WHEN click_{n} = 0 THEN 0 ELSE
+         (click_{n} / show_{n} + 3.8416 / (2 * show_{n})
+          - 1.96 * sqrt(click_{n} / show_{n} * (1 - click_{n} / show_{n}) / show_{n} + 3.8416 / (4 * show_{n} * show_{n}))) / (1 + 3.8416 / show_{n})
+       END AS wilson_ctr_{n}""" for n in (1, 3, 7, 14, 30)) + """
+FROM c
+"""
+
 CATEGORY_INDEX_SQL = """
 WITH stacked AS (
   UNPIVOT (SELECT sex, bd_consum, bd_marriage, bd_subconsum, sys, start_period_d7, start_period_d14,

@@ -13,7 +13,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from audience_engine.functions.columns import days_since, safe_ratio, split_tokens, valid_numeric_id
+from audience_engine.functions.columns import days_since, safe_ratio, split_tokens, strip_ws, valid_numeric_id
 from audience_engine.operators.metrics import roc_auc, threshold_sweep
 from audience_engine.operators.models import ClassifierSpec, TokenListFeature, build_pipeline, feature_importances
 from audience_engine.operators.relational import restrict_to_keys
@@ -91,6 +91,24 @@ def status_code_tf_idf(features: DataFrame, day: str) -> DataFrame:
     return tf.join(df_, "token").select("uid", "token", "tf", weight.alias("weight"))
 
 
+def payment_features(orders: DataFrame, day: str, days: int = 90) -> DataFrame:
+    """What each valid account paid, and how often it failed to, over the ``days`` up to ``day``."""
+    first, last = (shift_day(day, -back, out_fmt="%Y%m%d") for back in (days - 1, 0))
+    rows = (orders.where((F.col("dt") >= first) & (F.col("dt") <= last) & valid_numeric_id("userid"))
+            .withColumn("uid", strip_ws("userid")).withColumn("amount", F.when(F.col("status") == "paid", F.col("amount"))))
+    # Orders of a day come first, so that a hot account's orders are added up before they meet.
+    busiest = rows.groupBy("uid", "dt").count().groupBy("uid").agg(
+        F.count("*").alias("days"), F.max("count").alias("max_day_orders"), F.max("dt").alias("latest"))
+    methods = rows.select("uid", "pay_method").distinct().groupBy("uid").agg(F.count("pay_method").alias("methods"))
+    totals = rows.groupBy("uid").agg(
+        F.count("*").alias("orders"), F.count_if(F.col("status") == "failed").alias("failed"), F.coalesce(F.sum("amount"), F.lit(0.0)).alias("paid"),
+        F.avg("amount").alias("mean_paid"), F.stddev_samp("amount").alias("stddev_paid"))
+    return totals.join(busiest, "uid").join(methods, "uid").select(
+        "uid", "orders", "days", "max_day_orders", "methods", "failed", (F.col("failed") / F.col("orders")).alias("fail_rate"),
+        "paid", "mean_paid", "stddev_paid", F.datediff(F.lit(day).cast("date"), F.to_date("latest", "yyyyMMdd")).alias("idle_days"),
+        F.lit(day).alias("dt"))
+
+
 def rule_sweep(features: DataFrame, thresholds=THRESHOLDS) -> DataFrame:
     rows = features.where(F.col("label").isNotNull() & F.col("fail_rate").isNotNull())
     return threshold_sweep(rows, "label", "fail_rate", thresholds)
@@ -115,6 +133,13 @@ def run_fraud_scoring_rows(spark: SparkSession, tables_dir: str, day: str = DEFA
     return rows.select("uid", "dt", "reg_day", *RATIOS)
 
 
+def run_account_payment_features(spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
+    """Payment behaviour of every account over 90 days; replaces the day's features."""
+    features = payment_features(read_table(spark, tables_dir, "pay_orders"), day)
+    target = overwrite_partition(features, output_path(spark, tables_dir, "account_payment_features"), {"dt": day})
+    return spark.read.parquet(target).withColumn("dt", F.lit(day))
+
+
 def run_status_code_tf_idf(spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
     return status_code_tf_idf(_features(spark, tables_dir), day)
 
@@ -211,6 +236,18 @@ WHERE dt = '2024-04-29' AND """ + _VALID_UID + """
   AND EXISTS (SELECT 1 FROM pay_orders p WHERE p.dt = '20240429' AND p.userid = r.uid)
 """
 
+ACCOUNT_PAYMENT_FEATURES_SQL = """
+WITH o AS (
+  SELECT *, regexp_replace(userid, '^\\s+|\\s+$', '', 'g') AS account, count(*) OVER (PARTITION BY account, dt) AS day_orders
+  FROM pay_orders WHERE dt BETWEEN '20240131' AND '20240429' AND """ + _VALID_UID.replace("uid", "userid") + """
+)
+SELECT account AS uid, count(*) AS orders, count(DISTINCT dt) AS days, max(day_orders) AS max_day_orders, count(DISTINCT pay_method) AS methods,
+       count_if(status = 'failed') AS failed, failed / orders AS fail_rate, coalesce(sum(amount) FILTER (status = 'paid'), 0) AS paid,
+       avg(amount) FILTER (status = 'paid') AS mean_paid, stddev_samp(amount) FILTER (status = 'paid') AS stddev_paid,
+       date_diff('day', CAST(strptime(max(dt), '%Y%m%d') AS DATE), DATE '2024-04-29') AS idle_days, '2024-04-29' AS dt
+FROM o GROUP BY account
+"""
+
 STATUS_CODE_TF_IDF_SQL = """
 WITH rows AS (SELECT row_number() OVER () AS rid, uid, statuscode_list FROM risk_features WHERE dt = '2024-04-29'),
 n AS (SELECT count(*) AS n FROM rows),
