@@ -8,7 +8,7 @@ Subpackages:
                    embeddings, and the graph algorithms under ``operators.graph``
 * ``plans``     -- end-to-end jobs composed from the operators, each with a ``run_*`` entry point that
                    takes a SparkSession and an input folder
-* ``streaming`` -- incremental (day-by-day) execution of the daily jobs
+* ``streaming`` -- tables kept up to date as new files arrive
 """
 
 __version__ = "0.1.0"

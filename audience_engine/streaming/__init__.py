@@ -1,23 +1 @@
-"""Day-by-day execution of the daily jobs as new snapshot days arrive.
-
-The jobs of this library are batch jobs over day-partitioned snapshots: every job
-takes its run day as a parameter and replaces only that day's output partition.
-``run_days`` replays a job over a list of days in order, which is how a scheduler
-catches up after an outage or back-fills a range; each day's output is independent
-of the others, so a failed day can simply be rerun.
-"""
-
-from __future__ import annotations
-
-from collections.abc import Callable, Iterable
-
-from pyspark.sql import DataFrame, SparkSession
-
-
-def run_days(spark: SparkSession, tables_dir: str, job: Callable[..., DataFrame], days: Iterable[str],
-             **params) -> dict[str, int]:
-    """Run ``job(spark, tables_dir, day=...)`` for each day; returns the output row count per day."""
-    counts = {}
-    for day in days:
-        counts[day] = job(spark, tables_dir, day=day, **params).count()
-    return counts
+"""Structured Streaming jobs that keep tables up to date as new files arrive."""
