@@ -62,13 +62,13 @@ class RuleIndex:
                     yield int(i), "block" if self._blocks[at] else "allow"
 
 
-def _judge_task(batches: Iterator[pa.RecordBatch], file_name: str, path_lengths: list[int], default: str,
+def _judge_task(batches: Iterator[pa.RecordBatch], file_name: str, path_lengths: list[int], depth: int, default: str,
                 schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     index = RuleIndex(SparkFiles.get(file_name))
     for batch in batches:
         candidates, owners = [], []
         for row, (host, path) in enumerate(zip(batch.column(1).to_pylist(), batch.column(2).to_pylist())):
-            labels = host.split(".") if host else []
+            labels = host.rsplit(".", depth)[-depth:] if host else []  # no rule's host has more
             for at in range(len(labels)):
                 domain = ".".join(labels[at:])
                 for length in path_lengths:
@@ -115,8 +115,9 @@ def filter_urls(pages: DataFrame, rules: dict[str, str] | Iterable[tuple[str, st
                           F.translate(F.regexp_extract(url, r"^(?s:.*?)://([^/?#]*)", 1), UPPER, LOWER).alias("host"),
                           F.regexp_extract(url, r"^(?s:.*?)://[^/?#]*([^?#]*)", 1).alias("path"))
     lengths = sorted({len(rule) - rule.index("/") for rule in rules})
+    depth = max((rule[:rule.index("/")].count(".") + 1 for rule in rules), default=1)
     return map_batches(source, _judge_task, ["page_id", "host", "path"], "rule string, verdict string",
-                       file_name=_share_file(pages.sparkSession, pack_rules(rules)), path_lengths=lengths, default=default)
+                       file_name=_share_file(pages.sparkSession, pack_rules(rules)), path_lengths=lengths, depth=depth, default=default)
 
 
 def run_filter_urls(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -113,3 +113,28 @@ def test_attachments_keep_their_order(spark):
     [row] = format_conversations(turns).select("attachments", formatted_text(F.col("segments")).alias("text")).collect()
     assert [tuple(a) for a in row.attachments] == [("image", "a.png", 512), ("audio", "b.wav", 38), ("document", None, 800)]
     assert re.findall(r"<\|(image|audio|document)\|>", row.text) == ["image", "audio", "document"]
+
+
+def test_url_rules_against_a_plain_search(spark):
+    rng = random.Random(12)
+    host = lambda: ".".join(rng.choices(["a", "b", "com", "B"], k=rng.randrange(1, 6)))
+    path = lambda: "/" + "/".join(rng.choices(["x", "y", ""], k=rng.randrange(3)))
+    rules = {host().lower() + path(): rng.choice(["allow", "block"]) for _ in range(60)}
+    urls = [f"http://{host()}{path()}{rng.choice(['', '?q=/x', '#a.b/'])}" for _ in range(400)]
+    urls += [None, "", "a.com/x", "://", "x://?a", "http://" + "a." * 100_000 + "com/x/y"]
+
+    def judged(url):
+        place = re.split("[?#]", url.split("://", 1)[1])[0] if url and "://" in url else ""
+        name, slash, rest = place.partition("/")
+        name, rest = name.lower(), slash + rest
+        fitting = [r for r in rules if name and ("." + name).endswith("." + r[:r.index("/")]) and rest.startswith(r[r.index("/"):])]
+        best = max(fitting, key=len, default=None)
+        return name, rest, best, rules.get(best, "allow")
+
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string").selectExpr("*", "1 AS host", "2 AS rule")
+    found = {r.page_id: tuple(r)[1:] for r in filter_urls(pages, rules).collect()}
+    # of rules equally long, any may be named
+    for i, url in enumerate(urls):
+        name, rest, best, verdict = judged(url)
+        assert found[i][:2] == (name, rest) and len(found[i][2] or "") == len(best or "")
+        assert found[i][3] == rules.get(found[i][2], "allow")
