@@ -18,12 +18,14 @@ from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, MultilayerPerceptronClassifier
-from pyspark.ml.feature import (IDF, PCA, HashingTF, OneHotEncoder, RegexTokenizer, RFormula, SQLTransformer,
+from pyspark.ml.feature import (IDF, HashingTF, OneHotEncoder, RegexTokenizer, RFormula, SQLTransformer,
                                 StandardScaler, StringIndexer, UnivariateFeatureSelector, VectorAssembler, Word2Vec, Word2VecModel)
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from audience_engine.operators.projection import WidePCA
+
 NULL_CATEGORY = "(null)"
 
 
@@ -113,7 +115,7 @@ def build_pipeline(spec: ClassifierSpec) -> Pipeline:
     stages.append(VectorAssembler(inputCols=inputs, outputCol="raw_features", handleInvalid="skip"))
     features = "raw_features"
     if spec.pca_k:
-        stages.append(PCA(k=spec.pca_k, inputCol="raw_features", outputCol="pca_features"))
+        stages.append(WidePCA(k=spec.pca_k, inputCol="raw_features", outputCol="pca_features"))
         features = "pca_features"
     if spec.post_pca_categoricals:
         post, post_cols = _encoders(spec.post_pca_categoricals, "post")

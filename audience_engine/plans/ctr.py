@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from audience_engine.operators.metrics import roc_auc
 from audience_engine.operators.models import ClassifierSpec, build_pipeline, complete_rows, score_positive
+from audience_engine.operators.projection import WidePCA
 from audience_engine.operators.relational import class_counts
 from audience_engine.operators.sampling import bernoulli_sample, downsample_negatives
 from audience_engine.plans.training import load_or_train, model_store, train_evaluate
@@ -232,7 +233,7 @@ def run_feature_pca(spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY
     rows, _ = complete_rows(training_rows(_features(spark, tables_dir), day), NUMERICS)
     spec = ctr_spec(pca_k=k)
     stages = build_pipeline(spec).getStages()
-    pca_end = [i for i, s in enumerate(stages) if s.__class__.__name__ == "PCA"][0]
+    pca_end = next(i for i, s in enumerate(stages) if isinstance(s, WidePCA))
     model = Pipeline(stages=stages[:pca_end + 1]).fit(rows)
     model_store(spark, tables_dir).save(model, "ctr_pca", day)
     out = model.transform(rows)
