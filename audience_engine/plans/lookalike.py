@@ -10,6 +10,7 @@ approximately through random-projection hash buckets.
 from __future__ import annotations
 
 import itertools
+from collections.abc import Sequence
 
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import (IDF, BucketedRandomProjectionLSH, HashingTF, MinMaxScaler, OneHotEncoder, RegexTokenizer,
@@ -178,6 +179,33 @@ def exact_matches(candidates: DataFrame, seeds: DataFrame, limit: float) -> Data
             .select("idA", "idB", "dist").distinct())
 
 
+def lsh_buckets(vector: str | Column, planes: Sequence[Sequence[float]], bucket_length: float = LSH_BUCKET_LENGTH) -> Column:
+    """For each plane, the bucket ``floor(vector . plane / bucket_length)`` of an array column."""
+    column = F.col(vector) if isinstance(vector, str) else vector
+
+    def dot(plane: Sequence[float]) -> Column:
+        products = F.zip_with(column, F.array(*[F.lit(float(x)) for x in plane]), lambda x, y: x * y)
+        return F.aggregate(products, F.lit(0.0), lambda s, v: s + v)
+
+    return F.array(*[F.floor(dot(p) / bucket_length) for p in planes])
+
+
+def plane_matches(candidates: DataFrame, seeds: DataFrame, planes: Sequence[Sequence[float]],
+                  bucket_length: float = LSH_BUCKET_LENGTH, limit: float = LSH_DISTANCE_LIMIT) -> DataFrame:
+    """As ``lsh_matches``, with given planes, so that runs of different days use the same buckets.
+
+    A pair is returned from the first table where it meets, so none has to be removed later.
+    """
+    def bucketed(groups: DataFrame, side: str) -> DataFrame:
+        return (groups.select(F.col("mate_id").alias(f"id{side}"), F.col("centroid").alias(f"c{side}"),
+                              lsh_buckets("centroid", planes, bucket_length).alias(f"all{side}"))
+                .select("*", F.posexplode(f"all{side}").alias("table", "bucket")))
+
+    first = F.array_position(F.zip_with("allA", "allB", lambda x, y: x == y), True) - 1
+    return (bucketed(candidates, "A").join(bucketed(seeds, "B"), ["table", "bucket"]).where(F.col("table") == first)
+            .select("idA", "idB", euclidean("cA", "cB").alias("dist")).where(F.col("dist") < limit))
+
+
 def lsh_matches(candidates: DataFrame, seeds: DataFrame, bucket_length: float = LSH_BUCKET_LENGTH,
                 tables: int = LSH_TABLES, seed: int = LSH_SEED, limit: float = LSH_DISTANCE_LIMIT) -> DataFrame:
     """Candidate-seed pairs that share a random-projection bucket in at least one table."""

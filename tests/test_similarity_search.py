@@ -92,3 +92,18 @@ def test_categories_and_apps_place_a_group(spark):
     for changed in ({"sex": "y"}, {"applists": "c"}):
         other = centroids(**changed)
         assert math.dist(other["g1"], other["g3"]) > 0.5 and math.dist(other["g1"], other["g2"]) < math.dist(same["g1"], same["g2"])
+
+
+def test_buckets_of_given_planes(spark):
+    rng = random.Random(4)
+    planes = [[0.6, 0.8, 0.0], [0.0, -1.0, 0.0], [0.36, 0.48, 0.8]]
+    points = {f"g{i:02}": [rng.uniform(-1, 1) for _ in range(3)] for i in range(60)} | {"same": [0.0, 0.0, 0.0], "zero": [0.0, -0.0, 0.0]}
+    plain = {g: [math.floor(sum(x * y for x, y in zip(v, p)) / 0.2) for p in planes] for g, v in points.items()}
+    df = spark.createDataFrame([*points.items(), ("none", None)], "mate_id string, centroid array<double>")
+    found = {r.mate_id: r.b for r in df.select("mate_id", lookalike.lsh_buckets("centroid", planes).alias("b")).collect()}
+    assert found == plain | {"none": [None] * 3}
+    seeds = df.where("mate_id > 'g3'")
+    pairs = lookalike.plane_matches(df, seeds, planes, limit=0.9).collect()
+    expected = {(a, b) for a in points for b in points if b > "g3" and math.dist(points[a], points[b]) < 0.9
+                and any(x == y for x, y in zip(plain[a], plain[b]))}
+    assert len(pairs) == len(expected) and {(r.idA, r.idB) for r in pairs} == expected
