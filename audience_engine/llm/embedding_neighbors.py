@@ -2,32 +2,35 @@
 
 Vectors close to each other are close on any line they are projected to.  Each of several
 tables sorts the vectors by the cells they fall in on a few lines, so that likely neighbours
-stand together.  Within such a run, a window is centred on every vector on many further
-lines, and the windows that a pair shares are counted.  Pairs that share as many as nearly
-all true neighbours do are verified by their cosine.
-
-A large run is cut into blocks that are compared two by two in tasks of their own.  Pairs
-stay inside the task: it returns how many links a vector has and one vector it can be
-reached from, so a large group of near copies makes no more rows than it has vectors.
+stand together.  Within such a run the vectors are sorted on many further lines.  A window
+is centred on every vector on each of them, and the vectors found in enough of its windows,
+as nearly all true neighbours are, are verified by their cosine.  No other cosine is computed.
+
+Equal vectors are merged first.  A large run is cut into blocks that are compared two by two
+in tasks of their own.  Pairs stay inside the task: it returns how many links a vector has
+and one vector it can be reached from, so a large group of near copies makes no more rows
+than it has vectors.
 """
 
 from __future__ import annotations
 
+import hashlib
 import math
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from audience_engine.llm.batches import map_batches
 from audience_engine.operators.graph.components import connected_components
-from audience_engine.session import materialize
+from audience_engine.session import materialize, store
 from audience_engine.sources.tables import read_table
 
-TABLES, LINES_PER_TABLE, CELL = 8, 8, 2.5
+TABLES, LINES_PER_TABLE, CELL = 6, 8, 2.5
 COUNTED_LINES, WINDOW = 24, 0.6
 #: Of true neighbours, the share that the collision count may lose.
 LOST = 1e-3
@@ -54,58 +57,75 @@ def least_collisions(cosine: float) -> int:
     return COUNTED_LINES
 
 
-def _unit(values: list | None) -> np.ndarray | None:
-    if not values or any(v is None for v in values):
-        return None
-    vector = np.array(values, "f8")
-    largest = np.abs(vector).max()
-    if not np.isfinite(largest) or largest == 0:
-        return None
-    vector /= largest  # so that squares neither overflow nor vanish
-    return vector / np.linalg.norm(vector)
+def _units(vectors: np.ndarray) -> np.ndarray:
+    scaled = vectors / np.abs(vectors).max(1, keepdims=True)  # so that squares neither overflow nor vanish
+    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
+
+
+def _matrices(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length but 0, the places of its vectors and the vectors as rows; null components become NaN."""
+    lengths = pc.fill_null(pc.list_value_length(vectors), 0).to_numpy(zero_copy_only=False)
+    for length in np.unique(lengths[lengths > 0]):
+        at = np.flatnonzero(lengths == length)
+        yield at, vectors.take(pa.array(at)).flatten().to_numpy(zero_copy_only=False).reshape(-1, length)
+
+
+def _digest_task(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """A digest that only equal vectors share; null for those without a direction."""
+    for batch in batches:
+        digests: list[bytes | None] = [None] * batch.num_rows
+        for at, rows in _matrices(batch.column(1)):
+            for i in np.flatnonzero(np.isfinite(rows).all(1) & rows.any(1)):
+                digests[at[i]] = hashlib.blake2b(rows[i].tobytes(), digest_size=16).digest()
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(digests, pa.binary())], schema=schema)
 
 
 def _cell_task(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        kept, cells, units = [], [], []
-        for row, values in enumerate(batch.column(1).to_pylist()):
-            unit = _unit(values)
-            if unit is not None:
-                lines, offsets = _lines(len(unit))
-                at = np.floor((unit @ lines[:, :len(offsets)] + offsets) / CELL).astype("i8").reshape(TABLES, -1)
-                # cells are small whole numbers, so 7 bits hold each and the key is exact
-                cells.append(((at & 127) << (7 * np.arange(LINES_PER_TABLE))).sum(1))
-                kept.append(row)
-                units.append(unit.tobytes())
-        yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(kept, "i8")), pa.array(cells, schema.field(1).type),
-                                          pa.array(units, pa.binary())], schema=schema)
-
-
-def _link_block(table: int, cross: bool, sides: np.ndarray, units: np.ndarray, cells: np.ndarray, cosine: float,
-                least: int) -> tuple[np.ndarray, np.ndarray]:
+        cells = np.zeros((batch.num_rows, TABLES), "i8")
+        for rows, vectors in _matrices(batch.column(batch.num_columns - 1)):
+            lines, offsets = _lines(vectors.shape[1])
+            at = np.floor((_units(vectors.astype("f8")) @ lines[:, :len(offsets)] + offsets) / CELL).astype("i8")
+            # cells are small whole numbers, so 7 bits hold each and the key is exact
+            cells[rows] = ((at.reshape(-1, TABLES, LINES_PER_TABLE) & 127) << (7 * np.arange(LINES_PER_TABLE))).sum(2)
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(list(cells), schema.field(schema.names[-1]).type)], schema=schema)
+
+
+def _colliding(units: np.ndarray, least: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Every vector with the later ones that share at least so many of its windows."""
+    sorted_lines = []
+    for places in (units @ _lines(units.shape[1])[0][:, -COUNTED_LINES:]).T:
+        order = np.argsort(places)
+        ascending = places[order]
+        sorted_lines.append((order, np.searchsorted(ascending, places - WINDOW), np.searchsorted(ascending, places + WINDOW, "right")))
+    for query in range(len(units) - 1):
+        windows = np.concatenate([order[first[query]:last[query]] for order, first, last in sorted_lines])
+        yield query, query + 1 + np.flatnonzero(np.bincount(windows, minlength=len(units))[query + 1:] >= least)
+
+
+def _link_block(table: int, cross: bool, sides: np.ndarray, units: np.ndarray, cells: np.ndarray, copies: np.ndarray,
+                cosine: float, least: int) -> tuple[np.ndarray, np.ndarray]:
     """For each vector of a block pair, its links found here and the first vector it can be reached from."""
-    new = sides[:, None] != sides if cross else ~np.eye(len(units), dtype=bool)
-    for earlier in range(table):  # a pair counts in the first table where it meets
-        new &= cells[:, earlier, None] != cells[:, earlier]
-    if new.any():
-        places = (units @ _lines(units.shape[1])[0][:, -COUNTED_LINES:]).astype("f4")
-        shared = np.zeros(new.shape, "u1")
-        for line in places.T:
-            shared += np.abs(line[:, None] - line) <= WINDOW
-        new &= shared >= least
-        new &= units @ units.T >= cosine
+    linked = np.zeros((len(units), len(units)), bool)
+    for query, others in _colliding(units, least):
+        if cross:
+            others = others[sides[others] != sides[query]]
+        # a pair counts in the first table where it meets
+        others = others[(cells[others, :table] != cells[query, :table]).all(1)]
+        others = others[units[others] @ units[query] >= cosine]
+        linked[query, others] = linked[others, query] = True
     root = np.arange(len(units))
-    waiting = new.any(1)
+    waiting = linked.any(1)
     while waiting.any():
         first = int(np.argmax(waiting))
         reached = np.zeros(len(units), bool)
         edge = np.array([first])
         while len(edge):
             reached[edge] = True
-            edge = np.flatnonzero(new[edge].any(0) & ~reached)
+            edge = np.flatnonzero(linked[edge].any(0) & ~reached)
         root[reached] = first
         waiting &= ~reached
-    return new.sum(1), root
+    return linked @ copies, root
 
 
 def _runs(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.Table]:
@@ -134,9 +154,10 @@ def _link_task(batches: Iterator[pa.RecordBatch], cosine: float, schema: pa.Sche
         if run.num_rows < 2:
             continue
         table, size, _, low, high = (run.column(i)[0].as_py() for i in range(5))
-        units = np.frombuffer(b"".join(run.column("unit").to_pylist()), "f8").reshape(-1, size)
+        units = _units(run.column("vector").combine_chunks().flatten().to_numpy().reshape(-1, size).astype("f8"))
         cells = run.column("cells").combine_chunks().flatten().to_numpy().reshape(-1, TABLES)
-        links, root = _link_block(table, low != high, run.column("own").to_numpy(), units, cells, cosine, least)
+        links, root = _link_block(table, low != high, run.column("own").to_numpy(), units, cells,
+                                  run.column("copies").to_numpy(), cosine, least)
         linked = np.flatnonzero(links)
         if len(linked):
             ids = run.column("vec_id").combine_chunks()
@@ -152,7 +173,7 @@ def _link_task(batches: Iterator[pa.RecordBatch], cosine: float, schema: pa.Sche
 def embedding_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", cosine: float = 0.95) -> DataFrame:
     """Link vectors whose cosine is at least ``cosine`` and group what is linked.
 
-    No pair below the limit is linked; about 99 of 100 pairs right at the limit are found,
+    No pair below the limit is linked; about 96 of 100 pairs right at the limit are found,
     and more of the closer ones.  A vector that is null, empty, zero or holds a null or
     non-finite component is linked with nothing, nor are vectors of different lengths.
     Ids are taken as unique; other columns are ignored.
@@ -160,24 +181,31 @@ def embedding_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector_col:
     Returns ``(vec_id, n_links, component_id, kept)``: the smallest id that can be reached
     over links, and whether that is the vector's own.
     """
-    source = vectors.select(F.col(id_col).alias("vec_id"), F.col(vector_col).alias("embedding"))
-    placed = materialize(map_batches(source, _cell_task, ["vec_id"], "cells array<long>, unit binary"))
-    spread = placed.select("vec_id", "cells", "unit", (F.length("unit") / 8).cast("int").alias("size"),
-                           F.posexplode("cells").alias("table", "cell"))
+    exact = vectors.schema[vector_col].dataType.simpleString() == "array<float>"
+    source = vectors.select(F.col(id_col).alias("vec_id"), F.col(vector_col).cast("array<float>" if exact else "array<double>").alias("vector"))
+    digests = map_batches(source, _digest_task, ["vec_id", "vector"], "digest binary")
+    merged = store(digests.where("digest IS NOT NULL").groupBy("digest")
+                   .agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"), F.any_value("vector").alias("vector")))
+    spread = (map_batches(merged.select("vec_id", "copies", "vector"), _cell_task, ["vec_id", "copies", "vector"], "cells array<long>")
+              .select("*", F.size("vector").alias("size"), F.posexplode("cells").alias("table", "cell")))
     run = ["table", "size", "cell"]
     counts = spread.groupBy(*run).count().where("count > 1").withColumn("blocks", F.ceil(F.col("count") / BLOCK).cast("int"))
     own = F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int")
-    blocks = (spread.join(counts, run).withColumn("own", own)
+    blocks = (spread.join(store(counts), run).withColumn("own", own)
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-              .select(*run, F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "vec_id", "cells", "unit"))
+              .select(*run, F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "vec_id", "copies",
+                      "cells", "vector"))
     pair = [*run, "low", "high"]
     links = materialize(map_batches(blocks.repartition(*pair).sortWithinPartitions(*pair).withColumn("root", F.col("vec_id")),
                                     _link_task, ["vec_id", "root"], "links long", cosine=cosine))
     components = connected_components(links.select("vec_id", "root").distinct(), "vec_id", "root")
-    component = F.coalesce("component", "vec_id")
-    return (source.select("vec_id")
-            .join(links.groupBy("vec_id").agg(F.sum("links").alias("n_links")), "vec_id", "left")
-            .join(components.withColumnRenamed("vertex", "vec_id"), "vec_id", "left")
+    groups = (merged.select("digest", "vec_id", "copies")
+              .join(links.groupBy("vec_id").agg(F.sum("links").alias("links")), "vec_id", "left")
+              .join(components.withColumnRenamed("vertex", "vec_id"), "vec_id", "left")
+              .select("digest", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+                      F.coalesce("component", "vec_id").alias("component_id")))
+    component = F.coalesce("component_id", "vec_id")
+    return (digests.select("vec_id", "digest").join(groups, "digest", "left")
             .select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"),
                     (F.col("vec_id") == component).alias("kept")))
 

@@ -174,3 +174,14 @@ def test_near_embeddings(spark):
     for i in range(len(vectors), len(rows)):
         assert tuple(found[i]) == (i, 0, i, True)
     assert embedding_duplicates(df.limit(0)).count() == 0
+
+
+def test_large_groups_of_equal_and_near_vectors(spark):
+    rng = np.random.default_rng(8)
+    base, other = rng.standard_normal((2, 32))
+    near = other + rng.standard_normal((1300, 32)) * 0.002  # more than one block
+    rows = [(i, v) for i, v in enumerate([base.tolist()] * 3000 + near.tolist())]
+    found = {r.vec_id: r for r in embedding_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
+    assert len(found) == 4300 and all(tuple(found[i]) == (i, 2999, 0, i == 0) for i in range(3000))
+    assert {found[i].component_id for i in range(3000, 4300)} == {3000}
+    assert np.mean([found[i].n_links for i in range(3000, 4300)]) > 0.999 * 1299
