@@ -8,6 +8,7 @@ that position, so the best segmentation falls out of the same single pass.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 
 import ahocorasick
@@ -21,15 +22,20 @@ from audience_engine.llm.files import read_shared_bytes
 from audience_engine.llm.unigram import SPACE, WORD, UnigramModel, split_words
 from audience_engine.sources.tables import read_table
 
-#: Words remembered at most; then the memory starts afresh.
-MEMORY = 400_000
+#: Characters of words remembered at most; then the memory starts afresh.
+MEMORY_CHARS = 4_000_000
+#: From this length on, a word's scores are kept in compact arrays: text without spaces is one word.
+LONG_WORD = 10_000
 SLICE_IDS = 4_000_000
+DECODED_IDS = 1_000_000
 
 
 class PieceCodec:
     def __init__(self, model: UnigramModel):
         self._model = model
         self._known: dict[str, bytes] = {}
+        self._known_chars = 0
+        self._lengths = {model.ids[piece]: len(piece) for piece in model.scores}
         self._own_mark = np.array([model.byte_ids[b] for b in SPACE.encode()], "<i4").tobytes()
         self._automaton = ahocorasick.Automaton()
         for piece, score in model.scores.items():
@@ -39,7 +45,11 @@ class PieceCodec:
     def _word(self, word: str) -> bytes:
         """Ids of the segmentation with the highest total score."""
         lowest, unknown = float("-inf"), self._model.unknown_score
-        best, back = [0.0] + [lowest] * len(word), [(0, -1)] * (len(word) + 1)
+        best, back = [lowest], [-1]  # the id of the last piece before each position; -1 for a character spelled in bytes
+        if len(word) >= LONG_WORD:
+            best, back = array("d", best), array("i", back)
+        best, back = best * (len(word) + 1), back * (len(word) + 1)
+        best[0] = 0.0
         done = 0  # positions up to here are settled
         single = False
 
@@ -49,7 +59,7 @@ class PieceCodec:
             while done < end:
                 done += 1
                 if not single and best[done - 1] + unknown > best[done]:
-                    best[done], back[done] = best[done - 1] + unknown, (1, -1)
+                    best[done], back[done] = best[done - 1] + unknown, -1
                 single = False
 
         for last, (length, score, piece_id) in self._automaton.iter(word):
@@ -58,15 +68,20 @@ class PieceCodec:
             total = best[end - length] + score
             single |= length == 1
             if total > best[end]:
-                best[end], back[end] = total, (length, piece_id)
+                best[end], back[end] = total, piece_id
         settle(len(word))
 
-        ids, end = [], len(word)
+        ids, end = array("i"), len(word)
         while end:
-            length, piece_id = back[end]
-            ids += [piece_id] if piece_id >= 0 else [self._model.byte_ids[b] for b in reversed(word[end - 1].encode())]
-            end -= length
-        return np.array(ids[::-1], "<i4").tobytes()
+            piece_id = back[end]
+            if piece_id >= 0:
+                ids.append(piece_id)
+                end -= self._lengths[piece_id]
+            else:
+                ids.extend([self._model.byte_ids[b] for b in reversed(word[end - 1].encode())])
+                end -= 1
+        ids.reverse()
+        return np.asarray(ids).astype("<i4").tobytes()
 
     def encode(self, text: str) -> bytes:
         """Little-endian 32-bit ids; a ``▁`` of the text's own is spelled in bytes, as the pieces' mark is a space."""
@@ -77,16 +92,24 @@ class PieceCodec:
         return self._words(split_words(text))
 
     def _words(self, words: list[str]) -> bytes:
-        if len(self._known) > MEMORY:
+        if self._known_chars > MEMORY_CHARS:
             self._known.clear()
+            self._known_chars = 0
         for word in set(words).difference(self._known):
             self._known[word] = self._word(word)
+            self._known_chars += len(word)
         return b"".join(map(self._known.__getitem__, words))
 
     def decode(self, ids: bytes) -> str:
         """The text that was encoded."""
         pieces = self._model.pieces
-        return b"".join([pieces[i] for i in np.frombuffer(ids, "<i4").tolist()]).decode()[1:]
+        numbers = np.frombuffer(ids, "<i4")
+        parts = [b"".join([pieces[i] for i in numbers[start:start + DECODED_IDS].tolist()]) for start in range(0, len(numbers), DECODED_IDS)]
+        return b"".join(parts).decode()[1:]
+
+    def count(self, word: str) -> int:
+        """The number of ids of a word, which is not remembered."""
+        return len(self._word(word)) // 4
 
 
 def _encode_task(batches: Iterator[pa.RecordBatch], model, by_rank: bool, schema: pa.Schema) -> Iterator[pa.RecordBatch]:

@@ -3,6 +3,9 @@
 The best score of a word's first n characters does not depend on what follows.  So the
 distinct words of a slice of texts are put in a trie, each node's score is computed once
 for all words that pass through it, and the nodes where words end hold their token counts.
+
+Text without spaces is one long word that shares its start with no other.  Such words would
+only fill the trie, so they are segmented each on its own.
 """
 
 from __future__ import annotations
@@ -16,11 +19,16 @@ from pyspark.sql import functions as F
 
 from audience_engine.llm.batches import map_batches
 from audience_engine.llm.files import read_shared_bytes
+from audience_engine.llm.piece_codec import PieceCodec
 from audience_engine.llm.unigram import UnigramModel, split_words
 from audience_engine.sources.tables import read_table
 
-#: Words whose counts are remembered at most; then the memory starts afresh.
-MEMORY = 1_000_000
+#: Characters of words whose counts are remembered at most; then the memory starts afresh.
+MEMORY_CHARS = 8_000_000
+#: Longer words are not put in a trie.
+LONGEST_SHARED = 200
+#: Characters of the words in one trie; a character takes up to 400 bytes there.
+TRIE_CHARS = 1_000_000
 #: Characters of text whose new words share one trie.
 SLICE_CHARS = 4_000_000
 
@@ -54,15 +62,35 @@ def count_word_tokens(words: Iterable[str], model: UnigramModel) -> dict[str, in
     return counts
 
 
+def _tries(words: Iterable[str]) -> Iterator[list[str]]:
+    """The words in groups that fit a trie."""
+    group, chars = [], 0
+    for word in words:
+        group.append(word)
+        chars += len(word)
+        if chars > TRIE_CHARS:
+            yield group
+            group, chars = [], 0
+    yield group
+
+
 def _count_task(batches: Iterator[pa.RecordBatch], model, by_rank: bool, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     unigrams = UnigramModel.load(model.value, by_rank)
+    codec = PieceCodec(unigrams)
     known: dict[str, int] = {}
+    known_chars = 0
 
     def count(keys: list, texts: list[str]) -> pa.RecordBatch:
-        if len(known) > MEMORY:
+        nonlocal known_chars
+        if known_chars > MEMORY_CHARS:
             known.clear()
+            known_chars = 0
         words = [split_words(t) for t in texts]
-        known.update(count_word_tokens(set().union(*words).difference(known), unigrams))
+        new = set().union(*words).difference(known)
+        known_chars += sum(map(len, new))
+        for group in _tries(w for w in new if len(w) <= LONGEST_SHARED):
+            known.update(count_word_tokens(group, unigrams))
+        known.update((w, codec.count(w)) for w in new if len(w) > LONGEST_SHARED)
         return pa.RecordBatch.from_arrays([
             pa.array(keys, schema.field(0).type), pa.array([len(w) for w in words], pa.int64()),
             pa.array([sum(map(known.__getitem__, w)) for w in words], pa.int64())], schema=schema)
@@ -85,7 +113,7 @@ def count_tokens(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_
     """Count the words and tokens of every text.
 
     A null or empty text has none.  Repeated rows are counted each on its own; other
-    columns are ignored.  ``by_rank`` suits models that store merge ranks as scores.
+    columns are ignored.  A ``▁`` of the text's own counts as a space.  ``by_rank`` suits models that store merge ranks as scores.
 
     Returns ``(doc_id, n_words, n_tokens)``; words are what stands between spaces.
     """

@@ -108,3 +108,17 @@ def test_counts_match_the_encoding_of_plain_words(docs):
     plain = docs.where("text RLIKE '^[a-z ]+$'")
     encoded = {r.doc_id: r.n_pieces for r in encode_pieces(plain, path).collect()}
     assert encoded and encoded == {r.doc_id: r.n_tokens for r in count_tokens(plain, path).collect()}
+
+
+def test_long_words_count_alike_in_a_trie_and_alone():
+    with open(tokenizer_file("piece_bpe_32k.model"), "rb") as f:
+        model = UnigramModel.load(f.read(), by_rank=True)
+    rng = random.Random(2)
+    # made-up texts without spaces: Chinese characters, encoded bytes, one letter
+    texts = ["".join(rng.choices([chr(c) for c in range(0x4E00, 0x5200)], k=12_000)),
+             "".join(rng.choices("ABCDabcdefxyz0189+/", k=15_000)), "a" * 11_000, "né" * 90]
+    codec = PieceCodec(model)
+    for text in texts:
+        word = "▁" + text
+        assert count_word_tokens([word], model)[word] == codec.count(word) == len(codec.encode(text)) // 4
+        assert codec.decode(codec.encode(text)) == text
