@@ -14,7 +14,7 @@ from audience_engine.operators.graph.components import connected_components
 from audience_engine.operators.graph.core import undirected_pairs
 from audience_engine.operators.graph.hops import exact_hop_neighbors, hop_distances
 from audience_engine.operators.graph.local import triangle_counts, weighted_degree
-from audience_engine.operators.graph.louvain import louvain
+from audience_engine.operators.graph.louvain import _joint_moves, louvain
 from audience_engine.operators.graph.propagation import propagation_rounds, stable_label_propagation, weighted_adjacency
 from audience_engine.operators.graph.votes import NeighborVotes
 from audience_engine.plans.account_graph import contract_partition, partition_modularity
@@ -141,6 +141,21 @@ def test_no_vertex_can_gain_after_a_louvain_level(spark):
         assert gain[own] == max(gain.values())
 
 
+def test_a_community_takes_many_vertices_in_one_louvain_pass(spark):
+    wanted = spark.range(1, 201).selectExpr("id AS vertex", "id AS community", "0L AS target", "2L AS k", "CAST(5000 AS DECIMAL(38,0)) AS gains")
+    assert _joint_moves(wanted, 0, alone=False).count() == 200
+    assert _joint_moves(wanted, 0, alone=True).count() == 1
+    # gains too small to bear the cost of the moves made before
+    assert _joint_moves(wanted.withColumn("gains", F.expr("CAST(1 AS DECIMAL(38,0))")), 0, alone=False).count() == 1
+
+
+def test_louvain_ends_on_negative_weights(spark):
+    rng = random.Random(4)
+    rows = [(rng.randrange(40), rng.randrange(40), rng.choice([-2, 1, 3, 5])) for _ in range(120)]
+    _, levels = louvain(spark.createDataFrame(rows, "src long, dst long, weight long"))
+    assert levels.agg(F.max("modularity")).first()[0] > 0
+
+
 def test_weighted_degree_self_loop_counts_twice(spark):
     e = spark.createDataFrame([(1, 1, 3), (1, 2, 5)], "src long, dst long, weight long")
     got = {r["vertex"]: r["degree"] for r in weighted_degree(e).collect()}
