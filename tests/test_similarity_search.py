@@ -107,3 +107,20 @@ def test_buckets_of_given_planes(spark):
     expected = {(a, b) for a in points for b in points if b > "g3" and math.dist(points[a], points[b]) < 0.9
                 and any(x == y for x, y in zip(plain[a], plain[b]))}
     assert len(pairs) == len(expected) and {(r.idA, r.idB) for r in pairs} == expected
+
+
+def test_no_pair_of_close_texts_is_missed(spark):
+    rng = random.Random(5)
+    names = {"".join(rng.choice("abc") for _ in range(rng.randrange(1, 13))) for _ in range(250)}
+
+    def edits(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            last, row[0] = row[0], i
+            for j, y in enumerate(b, 1):
+                last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+        return row[-1]
+
+    want = {frozenset((a, b)) for a in names for b in names if 4 * edits(a, b) <= max(len(a), len(b))}
+    got = nicknames.close_texts(spark.createDataFrame([(n,) for n in names], "name string")).collect()
+    assert {frozenset(r) for r in got} == want
