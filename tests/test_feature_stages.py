@@ -42,3 +42,12 @@ def test_formula_features(rows):
         dummies.setdefault(r.c5, set()).add(tuple(dummy))
     # one column for each letter but the reference one, and one for letters never seen
     assert all(len(d) == 1 for d in dummies.values()) and len({next(iter(d)) for d in dummies.values()}) == 3
+
+
+def test_rows_to_fit_lie_in_as_few_partitions_as_they_need(spark):
+    from audience_engine.plans.training import compact_rows
+    rows = spark.range(1000).repartition(50)
+    for rows_per_task, partitions in ((2000, 1), (300, 4)):
+        compact, n = compact_rows(rows, rows_per_task)
+        assert (n, compact.count(), compact.rdd.getNumPartitions()) == (1000, 1000, partitions)
+        compact.unpersist()
