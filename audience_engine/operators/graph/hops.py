@@ -1,10 +1,14 @@
 """Multi-hop neighbourhoods by breadth-first search over DataFrames.
 
-The search keeps one frontier of ``(source, node)`` pairs per distance.  In an
-undirected graph a neighbour of a node at distance d lies at distance d-1, d or
-d+1, so the next frontier is the neighbours of the current one minus the previous
+The search keeps one frontier per distance: for every node, the sources that reach it
+there.  In an undirected graph a neighbour of a node at distance d lies at distance d-1, d
+or d+1, so the next frontier is the neighbours of the current one minus the previous
 two frontiers: no ever-growing "visited" table is joined each round, and every
-pair appears at its shortest distance only.  Each frontier is checkpointed.
+pair appears at its shortest distance only.
+
+Sources are numbered in order of their keys, and 64 of them share one row as the bits of a
+number.  Where many sources reach the same nodes, this takes a fraction of the rows that
+pairs would take; where few do, it takes no more.
 
 The adjacency is stored once before the first hop.  Spark then joins it from files, where
 it can split the neighbours of a hub over several tasks.
@@ -15,7 +19,38 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from audience_engine.session import materialize, store
+from audience_engine.operators.relational import build_id_index
+from audience_engine.session import store
+
+
+def reached_from(adjacency: DataFrame, sources: DataFrame, max_hops: int) -> tuple[list[DataFrame], DataFrame]:
+    """The search with its sources still packed: ``(frontiers, blocks)``.
+
+    The frontier of each distance 1..max_hops is ``(node, block, members)``, where bit i of
+    ``members`` stands for the i-th of the block's ``keys`` in ``blocks``, ``(block, keys)``.
+    """
+    adj = store(adjacency.select("a", "b").where(F.col("a") != F.col("b")).distinct())
+    numbered = store(build_id_index(sources, "source", check_int=False)
+                     .selectExpr("source AS node", "id div 64 AS block", "CAST(id % 64 AS INT) AS place"))
+    blocks = store(numbered.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("place", "node"))).alias("keys"))
+                   .select("block", F.col("keys.node").alias("keys")))
+    previous, frontier = None, numbered.selectExpr("node", "block", "shiftleft(1L, place) AS members")
+    frontiers = []
+    for _ in range(max_hops):
+        step = (frontier.join(adj, frontier["node"] == adj["a"]).groupBy(F.col("b").alias("node"), "block")
+                .agg(F.bit_or("members").alias("members")))
+        for seen in (frontier, previous):
+            if seen is not None:
+                step = (step.join(seen.withColumnRenamed("members", "seen"), ["node", "block"], "left")
+                        .selectExpr("node", "block", "members & ~coalesce(seen, 0L) AS members").where("members <> 0"))
+        previous, frontier = frontier, store(step)
+        frontiers.append(frontier)
+    return frontiers, blocks
+
+
+def member_keys(frontier: DataFrame, blocks: DataFrame) -> DataFrame:
+    """``(node, block, keys)``: the frontier with its sources' keys, in ascending order."""
+    return frontier.join(blocks, "block").selectExpr("node", "block", "filter(keys, (k, i) -> getbit(members, i) = 1) AS keys")
 
 
 def hop_distances(adjacency: DataFrame, sources: DataFrame, max_hops: int) -> DataFrame:
@@ -24,19 +59,9 @@ def hop_distances(adjacency: DataFrame, sources: DataFrame, max_hops: int) -> Da
     ``adjacency`` holds both directions of every undirected edge as ``(a, b)``;
     ``sources`` has one column ``source`` with vertex keys.
     """
-    adj = store(adjacency.select("a", "b").where(F.col("a") != F.col("b")).distinct())
-    previous = None
-    frontier = materialize(sources.select("source", F.col("source").alias("node")).distinct())
-    levels = []
-    for distance in range(1, max_hops + 1):
-        step = (frontier.join(adj, frontier["node"] == adj["a"])
-                .select("source", F.col("b").alias("node")).distinct()
-                .join(frontier, ["source", "node"], "left_anti"))
-        if previous is not None:
-            step = step.join(previous, ["source", "node"], "left_anti")
-        step = materialize(step)
-        levels.append(step.select("source", F.col("node").alias("target"), F.lit(distance).alias("distance")))
-        previous, frontier = frontier, step
+    frontiers, blocks = reached_from(adjacency, sources, max_hops)
+    levels = [member_keys(frontier, blocks).select(F.explode("keys").alias("source"), F.col("node").alias("target"), F.lit(distance).alias("distance"))
+              for distance, frontier in enumerate(frontiers, 1)]
     out = levels[0]
     for level in levels[1:]:
         out = out.unionByName(level)

@@ -15,13 +15,15 @@ with a co-use count.  These jobs turn it into a typed graph whose vertex keys ar
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from audience_engine.operators.graph.components import connected_components
 from audience_engine.operators.graph.core import (edge_vertices, key_type, key_value, link_edges,
                                                   undirected_pairs)
-from audience_engine.operators.graph.hops import exact_hop_neighbors, hop_distances
+from audience_engine.operators.graph.hops import exact_hop_neighbors, hop_distances, member_keys, reached_from
 from audience_engine.operators.graph.propagation import label_propagation, stable_label_propagation
 from audience_engine.session import output_path, store
 from audience_engine.sources.sinks import overwrite_partition, write_table
@@ -92,20 +94,21 @@ def group_growth(links: DataFrame, earlier_day: str, later_day: str, kinds=RISK_
         F.count("earlier").alias("earlier_groups"))
 
 
-def related_lists(pairs: DataFrame) -> DataFrame:
-    """Per source account, its related accounts sorted in code-point order and comma-joined."""
-    return pairs.groupBy("source").agg(F.array_join(F.sort_array(F.collect_set("target")), ",").alias("related"))
-
-
 def related_accounts(edges: DataFrame, min_hops: int = 2, max_hops: int = 4,
                      account_type: str = "uid") -> DataFrame:
-    """``(uid, related)``: other accounts whose shortest distance is in [min_hops, max_hops]."""
+    """``(uid, related)``: other accounts whose shortest distance is in [min_hops, max_hops].
+
+    They are sorted in code-point order and comma-joined.  Distances are the same in both
+    directions, so the accounts that reach an account are the ones it is related to.
+    """
     adj = undirected_pairs(edges)
-    sources = edges.select(F.col("src").alias("source")).where(key_type("source") == account_type).distinct()
-    dist = hop_distances(adj, sources, max_hops)
-    pairs = dist.where((F.col("distance") >= min_hops) & (key_type("target") == account_type)).select(
-        key_value("source").alias("source"), key_value("target").alias("target"))
-    return related_lists(pairs).select(F.col("source").alias("uid"), "related")
+    accounts = adj.select(F.col("a").alias("source")).where(key_type("source") == account_type).distinct()
+    frontiers, blocks = reached_from(adj, accounts, max_hops)
+    near = functools.reduce(DataFrame.unionByName, frontiers[min_hops - 1:]).where(key_type("node") == account_type)
+    lists = member_keys(near.groupBy("node", "block").agg(F.bit_or("members").alias("members")), blocks).select(
+        "node", F.struct("block", F.array_join(F.transform("keys", key_value), ",").alias("names")).alias("part"))
+    return lists.groupBy(key_value("node").alias("uid")).agg(
+        F.array_join(F.sort_array(F.collect_list("part"))["names"], ",").alias("related"))
 
 
 def identifier_hops(edges: DataFrame, min_hops: int = 2, max_hops: int = 4,

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from audience_engine.operators.graph.components import connected_components
 from audience_engine.operators.graph.core import undirected_pairs
-from audience_engine.operators.graph.hops import exact_hop_neighbors, hop_distances
+from audience_engine.operators.graph.hops import exact_hop_neighbors, hop_distances, reached_from
 from audience_engine.operators.graph.local import triangle_counts, weighted_degree
 from audience_engine.operators.graph.louvain import _joint_moves, louvain
 from audience_engine.operators.graph.propagation import propagation_rounds, stable_label_propagation, weighted_adjacency
@@ -56,6 +56,13 @@ def test_typed_hops_case_c(spark):
     assert got == {(3, 0), (3, 2), (3, 16), (7, 0), (7, 2)}
 
 
+def test_sources_that_reach_the_same_vertices_share_rows(spark):
+    e = edges(spark, [(account, 1000) for account in range(100)])
+    frontiers, _ = reached_from(undirected_pairs(e), spark.range(100).toDF("source"), 2)
+    assert [f.count() for f in frontiers] == [2, 200]
+    assert frontiers[1].selectExpr("sum(bit_count(members))").first()[0] == 100 * 99
+
+
 def test_label_propagation_case_d(spark):
     e = edges(spark, CASE_D)
     hist = propagation_rounds(e, 2, 1).collect()
