@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import math
+import operator
 import random
+from types import SimpleNamespace
 
 from pyspark.sql import functions as F
 
@@ -80,6 +82,22 @@ def test_every_device_gets_its_best_documents(spark, small_dir):
             assert math.isclose(r["score"], best[r["hdid"]], rel_tol=1e-4, abs_tol=1e-6)
 
 
+def test_best_documents_equal_a_full_search(spark, monkeypatch):
+    monkeypatch.setattr(recommend, "USERS_PER_BLOCK", 7)
+    monkeypatch.setattr(recommend, "ITEMS_PER_BLOCK", 200)
+    monkeypatch.setattr(recommend, "ITEMS_PER_TASK", 300)
+    rng = random.Random(6)
+    # whole numbers, so that many scores are equal; device 0 scores every document 0
+    factors = lambda n: [(i, [float(rng.randint(-4, 4)) for _ in range(3)]) for i in range(n)]
+    devices, documents = [(0, [0.0] * 3), *factors(20)[1:]], factors(700)
+    model = SimpleNamespace(**{name: spark.createDataFrame(rows, "id int, features array<float>").repartition(3)
+                               for name, rows in (("userFactors", devices), ("itemFactors", documents))})
+    names = lambda rows, schema: spark.createDataFrame([(i, f"{i:04}") for i, _ in rows], schema)
+    got = recommend.top_items(model, names(devices, "user_id int, hdid string"), names(documents, "item_id int, doc_id string"), 5)
+    scores = {u: sorted((-sum(map(operator.mul, f, g)), i) for i, g in documents)[:5] for u, f in devices}
+    assert sorted(map(tuple, got.collect())) == [(f"{u:04}", rank, f"{i:04}", -s) for u in scores for rank, (s, i) in enumerate(scores[u], 1)]
+
+
 def test_categories_and_apps_place_a_group(spark):
     def centroids(**changed):
         base = dict.fromkeys(lookalike.CATEGORY_DEFAULTS, "x") | {"sjp": "s", "applists": "a|b"} | dict.fromkeys(lookalike.VECTOR_COLUMNS, 1)
