@@ -7,6 +7,8 @@ import operator
 import random
 from types import SimpleNamespace
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from audience_engine.operators.models import train_word2vec
@@ -34,6 +36,18 @@ def test_nearest_items_equal_a_full_search(spark):
             assert [found[i][0] for i in (1, 2)] == [n for _, n in best]
 
 
+def test_a_task_hands_on_only_the_best_pairs():
+    # all vectors lie close together, so that no grid or bucket tells them apart
+    vectors = 1 + np.random.default_rng(9).normal(0, 1e-4, (3000, 5))
+    table = pa.RecordBatch.from_arrays([pa.array(range(3000), pa.int32()), pa.array(list(vectors))], ["id", "vector"])
+    users, items = (list(recommend._blocks([table], rows, "f8")) for rows in (500, 1000))
+    pairs = [pa.RecordBatch.from_arrays([*u.columns, *i.columns], ["a", "b", "c", "d"]) for u in users for i in items]
+    found = list(recommend._best_items(pairs, 3, "f8"))
+    assert [len(part) for part in found] == [3 * 500] * 6
+    best = np.argsort(-(vectors[:500] @ vectors.T), axis=1, kind="stable")[:, :3]
+    assert found[0].column("item_id").to_pylist() == best.ravel().tolist()
+
+
 def test_nearest_items_of_few(spark):
     schema = "doc_id string, vector array<double>"
     assert recommend.cosine_top_k(spark.createDataFrame([], schema)).count() == 0
