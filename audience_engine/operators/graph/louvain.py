@@ -6,8 +6,9 @@ included).  ``M`` is the sum of all ``k``.
 
 A *pass* finds, for every vertex at once, the neighbouring community with the best
 modularity gain ``w(v, c) - k(v) * tot'(c) / M``, where ``tot'`` leaves the vertex
-itself out of its own community.  Gains are compared exactly as ``DECIMAL(38, 0)``
-values of ``gain * M``, and ties go to the larger community id.
+itself out of its own community.  Gains are compared exactly as whole numbers
+``gain * M``, in 64 bits where they fit and as ``DECIMAL(38, 0)`` where they may not.  Ties
+go to the larger community id.
 
 Moves made together can undo each other, so a pass lets each community either give or
 take vertices.  Two moves that share a community then cost at most ``k(u) * k(v) / M``
@@ -18,7 +19,7 @@ by a move.  Its communities are then contracted into vertices and the next level
 as long as modularity still rises by more than ``min_gain``.
 
 Every pass is a few joins and partially aggregated group-bys.  The edges of a level are
-partitioned once, and the vertex state is stored each pass.  The graph of every level
+partitioned and sorted once, and the vertex state is stored each pass.  The graph of every level
 can be stored as the level ends, so that an interrupted run goes on from there.
 """
 
@@ -26,7 +27,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from audience_engine.operators.graph.core import undirected_weights
@@ -89,17 +91,21 @@ def modularity_frame(adj: DataFrame, state: DataFrame) -> DataFrame:
                    F.coalesce(F.sum(F.greatest(term, F.lit(0.0))), F.lit(0.0)).alias("clamped"))
 
 
-def _wanted_moves(votes: NeighborVotes, state: DataFrame, total: int) -> DataFrame:
-    """The state with each vertex's best ``target`` and what it ``gains`` there (times M), both null if nothing."""
-    me = state.join(state.groupBy("community").agg(F.expr("sum(k) AS tot")), "community")
-    weights = votes(me.selectExpr("vertex", "struct(community, tot) AS label"))
-    others = f"CAST(k AS {_D}) * CAST(%s AS {_D})"
-    gain = f"CAST(w AS {_D}) * CAST({total} AS {_D}) - " + others % "if(label.community = community, tot - k, label.tot)"
-    best = (me.join(weights, "vertex", "left").selectExpr("*", f"{gain} AS g")
-            .groupBy("vertex", "community", "k", "internal", "tot")
-            .agg(F.expr("max(struct(g, label.community AS c)) AS best"), F.expr("max(if(label.community = community, g, NULL)) AS g_own")))
-    return (best.selectExpr("*", f"best.g - coalesce(g_own, -{others % '(tot - k)'}) AS more")
-            .selectExpr("vertex", "community", "k", "internal", "if(more > 0, best.c, NULL) AS target", "if(more > 0, more, NULL) AS gains"))
+def _wanted_moves(votes: NeighborVotes, state: DataFrame, total: int, number: str) -> DataFrame:
+    """The state with each vertex's best ``target`` and what it ``gains`` there (times M), both null if nothing.
+
+    The edges carry the ``k`` of the vertex they vote for, and a vertex votes for itself with
+    weight 0.  So the votes alone tell a vertex its own community and all that it can gain.
+    """
+    labels = (state.join(state.groupBy("community").agg(F.expr("sum(k) AS tot")), "community")
+              .selectExpr("vertex", "struct(community, tot) AS label"))
+    linked = (votes.labelled(labels).selectExpr("b AS vertex", "k", "label.community AS c", "label.tot AS tot", "w", "a = b AS own")
+              .groupBy("vertex", "k", "c", "tot").agg(F.expr("sum(w) AS w"), F.expr("max(own) AS own")))
+    gain = f"CAST(w AS {number}) * CAST({total} AS {number}) - CAST(k AS {number}) * CAST(if(own, tot - k, tot) AS {number})"
+    best = (linked.selectExpr("*", f"{gain} AS g").groupBy("vertex", "k")
+            .agg(F.expr("max(struct(g, c)) AS best"), F.expr("max(if(own, c, NULL)) AS community"), F.expr("max(if(own, g, NULL)) AS g_own")))
+    return (best.selectExpr("*", "best.g - g_own AS more")
+            .selectExpr("vertex", "community", "k", "if(more > 0, best.c, NULL) AS target", "if(more > 0, more, NULL) AS gains"))
 
 
 def _joint_moves(wanted: DataFrame, turn: int, alone: bool) -> DataFrame:
@@ -109,6 +115,7 @@ def _joint_moves(wanted: DataFrame, turn: int, alone: bool) -> DataFrame:
     bits, so a community has a few dozen of them, however many vertices it attracts.
     The first move in both of its communities is always made; with ``alone``, no other is.
     """
+    number = wanted.schema["gains"].dataType.simpleString()
     moves = (wanted.where("target IS NOT NULL")
              .selectExpr("vertex", "community", "target", "k", "gains", f"shiftrightunsigned(xxhash64(vertex, {turn}), 1) AS place")
              .selectExpr("*", "length(bin(place)) AS bits"))
@@ -119,7 +126,7 @@ def _joint_moves(wanted: DataFrame, turn: int, alone: bool) -> DataFrame:
     taking = communities.where("NOT first.gives").selectExpr("c AS target", "first.vertex AS first_in", "filter(sums, s -> NOT s.gives) AS sums_in")
     before = "if(first_{0} = vertex, 0, aggregate(sums_{0}, -k, (total, s) -> total + if(s.bits <= bits, s.k, 0)))"
     allowed = ("first_out = vertex AND first_in = vertex" if alone else
-               f"gains > CAST(k AS {_D}) * CAST({before.format('out')} + {before.format('in')} AS {_D})")
+               f"gains > CAST(k AS {number}) * CAST({before.format('out')} + {before.format('in')} AS {number})")
     return moves.join(giving, "community").join(taking, "target").where(allowed).selectExpr("vertex", "target AS moved_to")
 
 
@@ -137,17 +144,23 @@ def local_moves(adj: DataFrame, state: DataFrame, max_passes: int = 100000) -> L
         return LevelResult(state, 0, 0)
     # with negative weights, moves that share a community can cost more than the bound
     alone = least_k < 0 or not adj.where("w < 0").isEmpty()
-    votes = NeighborVotes(adj)
+    # no gain exceeds 2 * M^2 without negative weights
+    number = "bigint" if total < 2**31 and not alone else _D
+    own = state.selectExpr("vertex AS a", "vertex AS b", "0L AS w", "k")
+    votes = NeighborVotes(adj.join(state.selectExpr("vertex AS b", "k"), "b").select("a", "b", "w", "k").union(own))
+    inner, state = state.select("vertex", "internal"), state.select("vertex", "community", "k")
     all_moves = 0
     for turn in range(max_passes):
-        wanted = store(_wanted_moves(votes, state, total))
-        if wanted.where("target IS NOT NULL").isEmpty():
+        wanted = _wanted_moves(votes, state, total, number).persist(StorageLevel.MEMORY_AND_DISK)
+        made = Observation()
+        state = store(wanted.join(_joint_moves(wanted, turn, alone), "vertex", "left")
+                      .observe(made, F.count("moved_to").alias("moves"))
+                      .selectExpr("vertex", "coalesce(moved_to, community) AS community", "k"))
+        wanted.unpersist()
+        all_moves += made.get["moves"]
+        if not made.get["moves"]:  # of all wanted moves, at least the first is made
             votes.close()
-            return LevelResult(state, turn + 1, all_moves)
-        after = store(wanted.join(_joint_moves(wanted, turn, alone), "vertex", "left").selectExpr(
-            "vertex", "coalesce(moved_to, community) AS community", "k", "internal", "moved_to IS NOT NULL AS moved"))
-        all_moves += after.where("moved").count()
-        state = after.drop("moved")
+            return LevelResult(store(state.join(inner, "vertex")), turn + 1, all_moves)
     raise RuntimeError(f"vertices could still gain after {max_passes} passes")
 
 
@@ -201,6 +214,7 @@ def louvain(edges: DataFrame, min_gain: float = 0.001, max_levels: int = 32, fir
     ``(level, passes, moves, modularity, clamped_modularity)``.
     """
     spark = edges.sparkSession
+    edges = store(undirected_weights(edges))
     adj = materialize(_adjacency(edges))
     state = materialize(initial_state(edges))
     membership = state.select(F.col("vertex").alias("original"), F.col("vertex").alias("node"))

@@ -86,6 +86,21 @@ def test_label_propagation_splits_a_hub(spark):
     assert sum(parts) == 90 and max(parts) < 30
 
 
+def test_a_vote_sorts_labels_only(spark):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        votes = NeighborVotes(weighted_adjacency(edges(spark, CASE_E)))
+        counted = votes(spark.range(1, 7).selectExpr("id AS vertex", "id AS label"))
+        assert len(counted.collect()) == 14
+        votes.close()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    plan = counted._jdf.queryExecution().executedPlan().toString().splitlines()
+    join = next(i for i, line in enumerate(plan) if "SortMergeJoin" in line)
+    assert "Sort" not in plan[join + 1] and "Exchange" not in plan[join + 1]  # the side of the edges
+
+
 def test_modularity_and_contraction_case_e(spark):
     e = edges(spark, CASE_E)
     two = spark.createDataFrame([(v, 0 if v <= 3 else 1) for v in range(1, 7)], "vertex long, community long")
@@ -156,6 +171,14 @@ def test_a_community_takes_many_vertices_in_one_louvain_pass(spark):
     assert _joint_moves(wanted.withColumn("gains", F.expr("CAST(1 AS DECIMAL(38,0))")), 0, alone=False).count() == 1
 
 
+def test_louvain_finds_the_same_communities_at_any_scale_of_weights(spark):
+    rng = random.Random(5)
+    rows = [(rng.randrange(60), rng.randrange(60), rng.randrange(1, 9)) for _ in range(150)]
+    small, large = (sorted(map(tuple, louvain(spark.createDataFrame([(a, b, w * scale) for a, b, w in rows], "src long, dst long, weight long"),
+                                              first_level_only=True)[0].collect())) for scale in (1, 10**9))
+    assert small == large
+
+
 def test_louvain_ends_on_negative_weights(spark):
     rng = random.Random(4)
     rows = [(rng.randrange(40), rng.randrange(40), rng.choice([-2, 1, 3, 5])) for _ in range(120)]
